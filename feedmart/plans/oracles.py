@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what several models return.
+
+Tests run these over the same input tables, registered as views under their
+table names, and compare the results with the Spark models.
+"""
+
+ORACLES: dict[str, str] = {}
