@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.config import FRESHNESS_LIMIT_HOURS
+from feedmart.config import FRESHNESS_LIMIT_HOURS, as_instant
 from feedmart.operators import quality
 
 # (table, check, columns) in the order they are reported.
@@ -99,7 +99,7 @@ def freshness_check(bronze: DataFrame, as_of: datetime | None = None,
                     hours: int = FRESHNESS_LIMIT_HOURS, column: str = "ingested_at",
                     partition_column: str | None = None) -> DataFrame:
     """One row: as_of, cnt, passed. `as_of` defaults to the current time."""
-    at = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    at = F.lit(as_instant(as_of)) if as_of is not None else F.current_timestamp()
     return quality.freshness(bronze, at, hours, column, partition_column)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.calendar import calendar_attributes
 from feedmart.operators import spine
 from feedmart.operators.trends import add_previous_row_change, add_trailing_mean
+from feedmart.plans.staging import POSTS_CLEAN_CTE
 
 # Trailing window of the fact's moving average, in active-day rows.
 TREND_ROWS = 7
@@ -113,3 +114,70 @@ def order_dim_community(df: DataFrame) -> DataFrame:
 def order_fact(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("date_day").desc(), F.col("posts_count").desc(),
                       F.col("community").asc())
+
+
+# Reference SQL (DuckDB) for the gold models, used by tests.
+
+_DAILY_CTE = POSTS_CLEAN_CTE + """,
+daily AS (
+  SELECT CAST(timezone('UTC', created_ts) AS DATE) AS date_day, community,
+         count(*) AS posts_count,
+         CAST(sum(score) AS BIGINT) AS total_score,
+         CAST(sum(num_comments) AS BIGINT) AS total_comments,
+         avg(score) AS avg_score, avg(num_comments) AS avg_comments
+  FROM posts_clean GROUP BY 1, 2
+),
+bounds AS (
+  SELECT min(CAST(timezone('UTC', created_ts) AS DATE)) AS min_date,
+         max(CAST(timezone('UTC', created_ts) AS DATE)) AS max_date
+  FROM posts_clean
+),
+spine AS (
+  SELECT CAST(d AS DATE) AS date_day
+  FROM bounds, generate_series(CAST(min_date AS TIMESTAMP), CAST(max_date AS TIMESTAMP), INTERVAL 1 DAY) AS t(d)
+  WHERE min_date IS NOT NULL
+)
+"""
+
+DAILY_ACTIVITY_SQL = "WITH " + _DAILY_CTE + "SELECT * FROM daily"
+
+FCT_DAILY_ACTIVITY_SQL = "WITH " + _DAILY_CTE + """
+SELECT *,
+  posts_count - lag(posts_count) OVER w AS posts_dod_change,
+  avg(posts_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS posts_7d_avg,
+  posts_count - avg(posts_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS posts_vs_7d_avg
+FROM daily
+WINDOW w AS (PARTITION BY community ORDER BY date_day ASC NULLS FIRST)
+"""
+
+DOD_CHANGE_SQL = ("SELECT date_day, community, posts_count, posts_dod_change FROM ("
+                  + FCT_DAILY_ACTIVITY_SQL + ")")
+MOVING_AVG_SQL = ("SELECT date_day, community, posts_count, posts_7d_avg FROM ("
+                  + FCT_DAILY_ACTIVITY_SQL + ")")
+VS_MOVING_AVG_SQL = ("SELECT date_day, community, posts_count, posts_vs_7d_avg FROM ("
+                     + FCT_DAILY_ACTIVITY_SQL + ")")
+
+DATE_BOUNDS_SQL = "WITH " + _DAILY_CTE + "SELECT min_date, max_date FROM bounds"
+DATE_SPINE_SQL = "WITH " + _DAILY_CTE + "SELECT date_day FROM spine"
+
+DIM_DATE_SQL = "WITH " + _DAILY_CTE + """
+SELECT date_day,
+  CAST(year(date_day) AS BIGINT) AS year, CAST(month(date_day) AS BIGINT) AS month,
+  CAST(day(date_day) AS BIGINT) AS day,
+  CAST(dayofweek(date_day) + 1 AS BIGINT) AS day_of_week,
+  dayname(date_day) AS day_name,
+  CAST(weekofyear(date_day) AS BIGINT) AS iso_week,
+  CAST(isoyear(date_day) AS BIGINT) AS iso_year,
+  strftime(date_day, '%Y-%m') AS year_month,
+  dayofweek(date_day) IN (0, 6) AS is_weekend
+FROM spine
+"""
+
+DIM_COMMUNITY_SQL = "WITH " + _DAILY_CTE + """
+SELECT community,
+  min(CAST(timezone('UTC', created_ts) AS DATE)) AS first_seen_date,
+  max(CAST(timezone('UTC', created_ts) AS DATE)) AS last_seen_date,
+  count(*) AS posts_total,
+  avg(score) AS avg_score_all_time, avg(num_comments) AS avg_comments_all_time
+FROM posts_clean GROUP BY community
+"""

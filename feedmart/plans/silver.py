@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.config import as_instant
 from feedmart.operators.latest import latest_per_key
 from feedmart.schemas import POSTS_CLEAN_COLUMNS
 
 # Newest observation first; equal instants go to the greater run_id. Rows
 # equal in both come from one envelope (or its exact copy), so the position
 # in the listing settles any remaining tie deterministically.
-LATEST_FIRST = [F.col("ingested_at").desc(), F.col("run_id").desc(), F.col("child_index").asc()]
+def latest_first() -> list:
+    return [F.col("ingested_at").desc(), F.col("run_id").desc(), F.col("child_index").asc()]
 
 
 def posts_clean(obs: DataFrame) -> DataFrame:
@@ -23,13 +25,13 @@ def posts_clean(obs: DataFrame) -> DataFrame:
     shuffles only those.
     """
     ranked = latest_per_key(obs.select(*POSTS_CLEAN_COLUMNS, "child_index"),
-                            "post_id", LATEST_FIRST)
+                            "post_id", latest_first())
     return ranked.select(*POSTS_CLEAN_COLUMNS)
 
 
 def posts_as_of(obs: DataFrame, as_of) -> DataFrame:
     """The current-posts table as it was known at ingest instant `as_of`."""
-    return posts_clean(obs.where(F.col("ingested_at") <= F.lit(as_of).cast("timestamp")))
+    return posts_clean(obs.where(F.col("ingested_at") <= F.lit(as_instant(as_of))))
 
 
 def distinct_versions(obs: DataFrame) -> DataFrame:

@@ -129,3 +129,71 @@ def text_normalize(bronze: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
         trimmed_or_null(F.col("selftext")).alias("selftext"),
         prefix_origin(F.col("url"), origin).alias("post_url"),
     )
+
+
+# Reference SQL (DuckDB) for the staged observations, used by tests. It
+# restates the rules independently: JSON scalars by type, edge white space
+# (`\s`, Unicode separators and NEL), whole numbers via a decimal check.
+_CHILDREN_CTE = r"""
+env AS (
+  SELECT run_id, ingested_at, source, community, CAST(raw_response AS JSON) AS r
+  FROM listing_envelopes
+),
+lists AS (
+  SELECT run_id, ingested_at, source, community,
+         CASE WHEN json_type(r, '$.data.children') = 'ARRAY'
+              THEN CAST(json_extract(r, '$.data.children') AS JSON[]) END AS kids
+  FROM env
+),
+kids AS (
+  SELECT run_id, ingested_at, source, community,
+         unnest(kids) AS child, generate_subscripts(kids, 1) - 1 AS child_index
+  FROM lists
+),
+fields AS (
+  SELECT run_id, ingested_at, source, community, child_index,
+    CASE WHEN json_type(child, '$.data.id') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.id') END AS id,
+    CASE WHEN json_type(child, '$.data.title') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.title') END AS title,
+    CASE WHEN json_type(child, '$.data.selftext') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.selftext') END AS selftext,
+    CASE WHEN json_type(child, '$.data.score') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.score') END AS score,
+    CASE WHEN json_type(child, '$.data.num_comments') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.num_comments') END AS num_comments,
+    CASE WHEN json_type(child, '$.data.author') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.author') END AS author,
+    CASE WHEN json_type(child, '$.data.permalink') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.permalink') END AS permalink,
+    CASE WHEN json_type(child, '$.data.url') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.url') END AS url,
+    CASE WHEN json_type(child, '$.data.is_self') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.is_self') END AS is_self,
+    CASE WHEN json_type(child, '$.data.created_utc') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.created_utc') END AS created_utc
+  FROM kids
+),
+obs AS (
+  SELECT run_id, ingested_at, source, child_index,
+    lower(community) AS community,
+    id AS post_id,
+    nullif(regexp_replace(title, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g'), '') AS title,
+    nullif(regexp_replace(selftext, '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g'), '') AS selftext,
+    CAST(CAST(score AS DOUBLE) AS BIGINT) AS score,
+    CAST(CAST(num_comments AS DOUBLE) AS BIGINT) AS num_comments,
+    author, permalink,
+    'https://www.reddit.com' || url AS post_url,
+    CASE lower(is_self) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_self,
+    to_timestamp(CAST(CAST(created_utc AS DOUBLE) AS BIGINT)) AS created_ts
+  FROM fields
+)
+"""
+
+STG_POSTS_SQL = "WITH " + _CHILDREN_CTE + """
+SELECT run_id, ingested_at, source, community, post_id, title, selftext, score,
+       num_comments, author, permalink, post_url, is_self, created_ts
+FROM obs
+"""
+
+POSTS_CLEAN_CTE = _CHILDREN_CTE + """,
+posts_clean AS (
+  SELECT run_id, post_id, community, created_ts, ingested_at, title, selftext, score,
+         num_comments, author, post_url
+  FROM (SELECT *, row_number() OVER (PARTITION BY post_id
+                   ORDER BY ingested_at DESC, run_id DESC, child_index ASC) AS rn FROM obs)
+  WHERE rn = 1
+)
+"""
+
+POSTS_CLEAN_SQL = "WITH " + POSTS_CLEAN_CTE + "SELECT * FROM posts_clean"
