@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -30,9 +31,21 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    ship_code()
     return spark
 
 
+def ship_code() -> None:
+    """Send this package's Python code to executors with the functions that use it.
+
+    The few operators that run Python on executors (pandas UDFs, the fetch
+    transport) then work whether or not the package is installed there.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for tables and checkpoints that every executor can reach.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.config import configure, table_path
@@ -31,3 +33,14 @@ def read_fetch_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watched_communities").select(
         "community", "listing_limit", "active", "category", "added_at")
+
+
+def stream_source_path(data_dir: str, name: str) -> str:
+    """A path a file-stream source can watch for the table `name`.
+
+    A table stored as a folder is watched as that folder; a table stored
+    as one file is matched by a glob, since a stream source needs a folder
+    or a pattern rather than a single file.
+    """
+    path = table_path(data_dir, name)
+    return path if os.path.isdir(path) else path[:-1] + "[" + path[-1] + "]"
