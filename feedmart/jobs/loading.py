@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.config import configure, scratch_path
 from feedmart.jobs.common import warehouse
 from feedmart.plans import loading, publish
+from feedmart.streaming import landing as landing_streams
 from feedmart.sources.tables import read_bronze, read_landing_lines, stream_source_path
 
 
@@ -51,7 +52,7 @@ def bronze_append_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each loading file exactly once; returns the record of appended files."""
     p = _load_paths(spark)
     lines = read_landing_lines(spark, data_dir)
-    return loading.append_files_once(
+    return landing_streams.append_files_once(
         spark, stream_source_path(data_dir, "landing_lines"), lines.schema,
         p["appends"], p["record"], p["checkpoint"])
 
@@ -60,7 +61,7 @@ def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines streamed into bronze exactly once, bad lines quarantined."""
     p = _load_paths(spark)
     lines = read_landing_lines(spark, data_dir)
-    return loading.stream_lines_to_bronze(
+    return landing_streams.lines_to_bronze(
         spark, stream_source_path(data_dir, "landing_lines"), lines.schema,
         p["appends"], p["quarantine"], p["checkpoint"])
 

@@ -6,17 +6,12 @@ own folder without touching anything else:
 
     <appends>/load=<id>/ingest_date=<day>/part-*.parquet
 
-Exactly-once loading runs as a Structured Streaming query over the landed
-lines: the stream's checkpoint decides which input each micro-batch holds,
-and each micro-batch overwrites only the folders named after its batch id.
-A batch replayed after a crash therefore rewrites the same rows in the same
-place, and files that were already recorded are skipped.
+Exactly-once and continuous loading, built on these helpers, live in
+`feedmart.streaming.landing`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,75 +84,6 @@ def quarantine_lines(spark: SparkSession, lines: DataFrame, appends_path: str, l
     return q.select("file_name", "line_no", "status", "reason")
 
 
-def _stream_lines(spark: SparkSession, lines_glob: str, schema) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .parquet(lines_glob))
-
-
-def _run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                checkpoint: str) -> None:
-    q = (stream.writeStream.foreachBatch(handler)
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def append_files_once(spark: SparkSession, lines_glob: str, lines_schema, appends_path: str,
-                      record_path: str, checkpoint: str) -> DataFrame:
-    """Append each loading file to bronze exactly once, across stops and restarts.
-
-    The durable record (`record_path`) holds one row per appended file. A
-    micro-batch skips files recorded by earlier batches, then overwrites its
-    own bronze and record folders; replaying it after a crash is harmless.
-    Returns the record.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = landing.file_load(batch).persist()
-        rows = landing.file_rows(verdicts)
-        try:
-            earlier = (spark.read.parquet(record_path)
-                       .where(F.col(LOAD_COLUMN) != str(batch_id)).select("file_name"))
-            rows = rows.join(earlier, "file_name", "left_anti")
-        except Exception:  # no file recorded yet
-            pass
-        rows = rows.persist()
-        write_load(rows, appends_path, str(batch_id))
-        (rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_appended"))
-             .write.mode("overwrite").parquet(f"{record_path}/{LOAD_COLUMN}={batch_id}"))
-        rows.unpersist()
-        verdicts.unpersist()
-
-    _run_stream(_stream_lines(spark, lines_glob, lines_schema), handle, checkpoint)
-    return spark.read.parquet(record_path).select("file_name", "rows_appended")
-
-
-def stream_lines_to_bronze(spark: SparkSession, lines_glob: str, lines_schema,
-                           appends_path: str, quarantine_path: str, checkpoint: str) -> DataFrame:
-    """Stream landed lines into bronze, quarantining bad ones, exactly once.
-
-    A line is identified by (file_name, line_no); the stream drops keys it
-    has seen before (state kept in the checkpoint), so lines delivered
-    twice or replayed after a restart load once. Returns the appended rows.
-    """
-    stream = _stream_lines(spark, lines_glob, lines_schema).dropDuplicates(
-        ["file_name", "line_no"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        q = landing.quarantine(batch).persist()
-        write_load(q.where(F.col("status") == "loaded"), appends_path, str(batch_id))
-        (q.where(F.col("status") == "quarantined")
-          .select("file_name", "line_no", F.col("line").alias("raw_line"), "reason")
-          .write.mode("overwrite").parquet(f"{quarantine_path}/{LOAD_COLUMN}={batch_id}"))
-        q.unpersist()
-
-    _run_stream(stream, handle, checkpoint)
-    appended = read_appends(spark, appends_path)
-    if appended is None:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {'timestamp' if c == 'ingested_at' else 'string'}" for c in ENVELOPE_COLUMNS))
-    return appended
-
-
 # Order in which typed fields are checked, and the rule each must pass.
 TYPED_FIELDS = ["score", "num_comments", "is_self", "created_utc"]
 
