@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedmart.config import FRESHNESS_LIMIT_HOURS, as_instant
 from feedmart.operators import quality
+from feedmart.plans.gold import MODELS_CTE
 
 # (table, check, columns) in the order they are reported.
 DECLARED = [
@@ -148,3 +149,74 @@ def raise_if_stale(freshness: DataFrame) -> DataFrame:
     if row is None or not row["passed"]:
         raise CheckFailed(f"no bronze envelope ingested in the limit before {row and row['as_of']}")
     return freshness
+
+
+# Reference SQL (DuckDB) for the checks on the built models, used by tests.
+_M = "WITH " + MODELS_CTE
+
+CHECK_NOT_NULL_SQL = _M + """
+SELECT 'posts_clean' AS table_name, 'post_id' AS column_name, count(*) FILTER (WHERE post_id IS NULL) AS failures FROM posts_clean
+UNION ALL SELECT 'posts_clean', 'community', count(*) FILTER (WHERE community IS NULL) FROM posts_clean
+UNION ALL SELECT 'posts_clean', 'ingested_at', count(*) FILTER (WHERE ingested_at IS NULL) FROM posts_clean
+UNION ALL SELECT 'dim_date', 'date_day', count(*) FILTER (WHERE date_day IS NULL) FROM dim_date
+UNION ALL SELECT 'dim_community', 'community', count(*) FILTER (WHERE community IS NULL) FROM dim_community
+UNION ALL SELECT 'fct_daily_activity', 'date_day', count(*) FILTER (WHERE date_day IS NULL) FROM fct
+UNION ALL SELECT 'fct_daily_activity', 'community', count(*) FILTER (WHERE community IS NULL) FROM fct
+UNION ALL SELECT 'fct_daily_activity', 'posts_count', count(*) FILTER (WHERE posts_count IS NULL) FROM fct
+"""
+
+CHECK_UNIQUE_SQL = _M + """
+SELECT 'posts_clean' AS table_name, 'post_id' AS column_name,
+       (SELECT count(*) FROM (SELECT post_id FROM posts_clean WHERE post_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'dim_date', 'date_day',
+       (SELECT count(*) FROM (SELECT date_day FROM dim_date WHERE date_day IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'dim_community', 'community',
+       (SELECT count(*) FROM (SELECT community FROM dim_community WHERE community IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = _M + """
+SELECT 'fct_daily_activity' AS table_name, 'date_day,community' AS columns,
+       (SELECT count(*) FROM (SELECT date_day, community FROM fct GROUP BY ALL HAVING count(*) > 1)) AS failures
+"""
+
+CHECK_RELATIONSHIPS_SQL = _M + """
+SELECT 'fct_daily_activity' AS child_table, 'date_day' AS child_column, 'dim_date' AS parent_table,
+       'date_day' AS parent_column,
+       (SELECT count(*) FROM fct WHERE date_day IS NOT NULL
+          AND date_day NOT IN (SELECT date_day FROM dim_date WHERE date_day IS NOT NULL)) AS failures
+UNION ALL SELECT 'fct_daily_activity', 'community', 'dim_community', 'community',
+       (SELECT count(*) FROM fct WHERE community IS NOT NULL
+          AND community NOT IN (SELECT community FROM dim_community WHERE community IS NOT NULL))
+"""
+
+
+def _with_passed(sql: str, cols: str) -> str:
+    return f"SELECT {cols}, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM ({sql})"
+
+
+CHECK_NOT_NULL_SQL = _with_passed(CHECK_NOT_NULL_SQL, "table_name, column_name")
+CHECK_UNIQUE_SQL = _with_passed(CHECK_UNIQUE_SQL, "table_name, column_name")
+CHECK_UNIQUE_COMBINATION_SQL = _with_passed(CHECK_UNIQUE_COMBINATION_SQL, "table_name, columns")
+CHECK_RELATIONSHIPS_SQL = _with_passed(
+    CHECK_RELATIONSHIPS_SQL, "child_table, child_column, parent_table, parent_column")
+
+TEST_MODELS_SQL = f"""
+SELECT table_name, 'not_null' AS check_name, column_name AS columns, failures, passed FROM ({CHECK_NOT_NULL_SQL})
+UNION ALL SELECT table_name, 'unique', column_name, failures, passed FROM ({CHECK_UNIQUE_SQL})
+UNION ALL SELECT table_name, 'unique_combination', columns, failures, passed FROM ({CHECK_UNIQUE_COMBINATION_SQL})
+"""
+
+# Freshness at the newest ingest in bronze, the default instant of the jobs.
+CHECK_FRESHNESS_SQL = """
+SELECT m AS as_of, cnt, cnt > 0 AS passed FROM (
+  SELECT max(ingested_at) AS m,
+         count(*) FILTER (WHERE ingested_at >= (SELECT max(ingested_at) FROM listing_envelopes)
+                                              - INTERVAL 26 HOUR) AS cnt
+  FROM listing_envelopes)
+"""
+
+QUALITY_SUMMARY_SQL = TEST_MODELS_SQL + f"""
+UNION ALL SELECT child_table, 'relationships', child_column, failures, passed FROM ({CHECK_RELATIONSHIPS_SQL})
+UNION ALL SELECT 'listing_envelopes', 'freshness', 'ingested_at',
+       CASE WHEN passed THEN 0 ELSE 1 END, passed FROM ({CHECK_FRESHNESS_SQL})
+"""

@@ -118,7 +118,7 @@ def order_fact(df: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the gold models, used by tests.
 
-_DAILY_CTE = POSTS_CLEAN_CTE + """,
+DAILY_CTE = POSTS_CLEAN_CTE + """,
 daily AS (
   SELECT CAST(timezone('UTC', created_ts) AS DATE) AS date_day, community,
          count(*) AS posts_count,
@@ -139,9 +139,9 @@ spine AS (
 )
 """
 
-DAILY_ACTIVITY_SQL = "WITH " + _DAILY_CTE + "SELECT * FROM daily"
+DAILY_ACTIVITY_SQL = "WITH " + DAILY_CTE + "SELECT * FROM daily"
 
-FCT_DAILY_ACTIVITY_SQL = "WITH " + _DAILY_CTE + """
+FCT_DAILY_ACTIVITY_SQL = "WITH " + DAILY_CTE + """
 SELECT *,
   posts_count - lag(posts_count) OVER w AS posts_dod_change,
   avg(posts_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS posts_7d_avg,
@@ -157,10 +157,10 @@ MOVING_AVG_SQL = ("SELECT date_day, community, posts_count, posts_7d_avg FROM ("
 VS_MOVING_AVG_SQL = ("SELECT date_day, community, posts_count, posts_vs_7d_avg FROM ("
                      + FCT_DAILY_ACTIVITY_SQL + ")")
 
-DATE_BOUNDS_SQL = "WITH " + _DAILY_CTE + "SELECT min_date, max_date FROM bounds"
-DATE_SPINE_SQL = "WITH " + _DAILY_CTE + "SELECT date_day FROM spine"
+DATE_BOUNDS_SQL = "WITH " + DAILY_CTE + "SELECT min_date, max_date FROM bounds"
+DATE_SPINE_SQL = "WITH " + DAILY_CTE + "SELECT date_day FROM spine"
 
-DIM_DATE_SQL = "WITH " + _DAILY_CTE + """
+DIM_DATE_SQL = "WITH " + DAILY_CTE + """
 SELECT date_day,
   CAST(year(date_day) AS BIGINT) AS year, CAST(month(date_day) AS BIGINT) AS month,
   CAST(day(date_day) AS BIGINT) AS day,
@@ -173,7 +173,7 @@ SELECT date_day,
 FROM spine
 """
 
-DIM_COMMUNITY_SQL = "WITH " + _DAILY_CTE + """
+DIM_COMMUNITY_SQL = "WITH " + DAILY_CTE + """
 SELECT community,
   min(CAST(timezone('UTC', created_ts) AS DATE)) AS first_seen_date,
   max(CAST(timezone('UTC', created_ts) AS DATE)) AS last_seen_date,
@@ -181,3 +181,10 @@ SELECT community,
   avg(score) AS avg_score_all_time, avg(num_comments) AS avg_comments_all_time
 FROM posts_clean GROUP BY community
 """
+
+# The four models as CTEs (posts_clean, dim_date, dim_community, fct), for checks.
+MODELS_CTE = DAILY_CTE + """,
+dim_date AS (""" + DIM_DATE_SQL.split("WITH " + DAILY_CTE, 1)[1] + """),
+dim_community AS (""" + DIM_COMMUNITY_SQL.split("WITH " + DAILY_CTE, 1)[1] + """),
+fct AS (""" + FCT_DAILY_ACTIVITY_SQL.split("WITH " + DAILY_CTE, 1)[1] + """)
+"""

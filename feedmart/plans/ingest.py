@@ -137,3 +137,34 @@ def load_audit(spark: SparkSession, resolved: DataFrame, paths: IngestPaths) ->
         .join(in_bronze, "batch_id", "left")
     return out.select("batch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                     for c in ("rows_built", "lines_written", "rows_loaded")])
+
+
+# Reference SQL (DuckDB) for request resolution, used by tests. Attempts are
+# numbered 1, 2, 3 in the order served; a request ends at its first reply
+# that is not a refusal, or after its third (or last) refusal.
+LISTING_FETCH_SQL = """
+WITH r AS (SELECT DISTINCT request_id, attempt, status, body FROM fetch_replies WHERE attempt <= 3),
+req AS (SELECT request_id, any_value(batch_id) AS batch_id, any_value(community) AS community
+        FROM fetch_replies GROUP BY 1),
+term AS (SELECT request_id, min(attempt) AS t FROM r WHERE status NOT IN (403, 429) GROUP BY 1),
+mx AS (SELECT request_id, max(attempt) AS m FROM r GROUP BY 1),
+res AS (
+  SELECT req.request_id, req.batch_id, req.community, term.t, coalesce(mx.m, 0) AS m,
+         coalesce(term.t, mx.m, 0) AS used
+  FROM req LEFT JOIN term USING (request_id) LEFT JOIN mx USING (request_id)
+)
+SELECT res.request_id, batch_id, community, CAST(used AS INTEGER) AS attempts_used,
+       r.status AS final_status, coalesce(r.status = 200, false) AS succeeded,
+       CAST(CASE WHEN t IS NOT NULL THEN pow(2, t - 1) - 1
+                 WHEN m >= 3 THEN 3 ELSE pow(2, m) - 1 END AS BIGINT) AS backoff_seconds,
+       CASE WHEN r.status = 200 THEN r.body END AS body
+FROM res LEFT JOIN r ON r.request_id = res.request_id AND r.attempt = res.used
+"""
+
+FETCH_BATCH_OUTCOME_SQL = f"""
+SELECT batch_id, requests, failed, CASE WHEN failed = 0 THEN requests ELSE 0 END AS envelopes,
+       failed = 0 AS appended
+FROM (SELECT batch_id, count(DISTINCT request_id) AS requests,
+             count(*) FILTER (WHERE NOT succeeded) AS failed
+      FROM ({LISTING_FETCH_SQL}) GROUP BY batch_id)
+"""

@@ -19,6 +19,8 @@ from feedmart.operators.flatten import explode_children
 from feedmart.operators.latest import latest_per_key
 from feedmart.operators.spine import zero_fill_daily
 from feedmart.plans import gold
+from feedmart.plans.gold import DAILY_CTE as _DAILY
+from feedmart.plans.staging import CHILDREN_CTE as _KIDS
 
 
 def _dated(posts: DataFrame) -> DataFrame:
@@ -322,3 +324,154 @@ def payload_field_profile(bronze: DataFrame) -> DataFrame:
         F.try_variant_get("child", "$.data", "map<string,variant>")).alias("field", "v"))
     return fields.groupBy("field", json_type(F.col("v")).alias("json_type")).agg(
         F.count(F.lit(1)).alias("children"))
+
+
+# Reference SQL (DuckDB) for the reports, used by tests. `d` is the current
+# posts with a creation day and a community.
+
+_DATED = _DAILY + """,
+d AS (
+  SELECT *, CAST(timezone('UTC', created_ts) AS DATE) AS date_day FROM posts_clean
+  WHERE created_ts IS NOT NULL AND community IS NOT NULL
+),
+named AS (SELECT * FROM posts_clean WHERE author IS NOT NULL AND author <> '[deleted]'),
+zdaily AS (SELECT community, date_day, count(*) AS posts_count FROM d GROUP BY ALL),
+zb AS (SELECT community, min(date_day) AS lo, max(date_day) AS hi FROM zdaily GROUP BY 1),
+zsp AS (
+  SELECT community, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP),
+         INTERVAL 1 DAY)) AS DATE) AS date_day FROM zb
+),
+z AS (
+  SELECT zsp.community, zsp.date_day, coalesce(zdaily.posts_count, 0) AS posts_count
+  FROM zsp LEFT JOIN zdaily USING (community, date_day)
+),
+firsts AS (
+  SELECT * FROM (
+    SELECT post_id, community, ingested_at, created_ts, row_number() OVER (
+      PARTITION BY post_id ORDER BY ingested_at ASC, run_id DESC, child_index ASC) AS rn
+    FROM obs WHERE post_id IS NOT NULL AND created_ts IS NOT NULL)
+  WHERE rn = 1
+),
+lags AS (
+  SELECT community,
+         CAST(floor(epoch(ingested_at)) AS BIGINT) - CAST(epoch(created_ts) AS BIGINT) AS lag
+  FROM firsts
+)
+"""
+
+WEEKLY_ACTIVITY_SQL = "WITH " + _DATED + """
+SELECT CAST(isoyear(date_day) AS BIGINT) AS iso_year, CAST(weekofyear(date_day) AS BIGINT) AS iso_week,
+       community, count(*) AS posts, CAST(sum(score) AS BIGINT) AS total_score,
+       CAST(sum(num_comments) AS BIGINT) AS total_comments, count(DISTINCT date_day) AS active_days
+FROM d GROUP BY ALL
+"""
+
+MONTHLY_ACTIVITY_SQL = "WITH " + _DATED + """
+SELECT year_month, community, posts, avg_score, posts / sum(posts) OVER (PARTITION BY year_month) AS share
+FROM (SELECT strftime(date_day, '%Y-%m') AS year_month, community, count(*) AS posts,
+             avg(score) AS avg_score FROM d GROUP BY ALL)
+"""
+
+WEEKDAY_WEEKEND_PROFILE_SQL = "WITH " + _DATED + """,
+cal AS (SELECT count(*) FILTER (WHERE dayofweek(date_day) NOT IN (0, 6)) AS nwd,
+               count(*) FILTER (WHERE dayofweek(date_day) IN (0, 6)) AS nwe FROM spine)
+SELECT community,
+  CASE WHEN nwd > 0 THEN count(*) FILTER (WHERE dayofweek(date_day) NOT IN (0, 6)) / nwd END AS weekday_posts_per_day,
+  CASE WHEN nwe > 0 THEN count(*) FILTER (WHERE dayofweek(date_day) IN (0, 6)) / nwe END AS weekend_posts_per_day
+FROM d, cal GROUP BY community, nwd, nwe
+"""
+
+TOP_POSTS_DAILY_SQL = "WITH " + _DATED + """
+SELECT date_day, community, rank, post_id, score, title FROM (
+  SELECT date_day, community, CAST(row_number() OVER (PARTITION BY date_day, community
+         ORDER BY score DESC, post_id ASC NULLS LAST) AS INTEGER) AS rank, post_id, score, title
+  FROM d WHERE score IS NOT NULL)
+WHERE rank <= 3
+"""
+
+AUTHOR_ACTIVITY_SQL = "WITH " + _DATED + """
+SELECT author, count(*) AS posts, count(DISTINCT community) AS communities,
+       min(created_ts) AS first_post_ts, max(created_ts) AS last_post_ts,
+       CAST(sum(score) AS BIGINT) AS total_score
+FROM named GROUP BY author
+"""
+
+SHARED_AUTHORS_SQL = "WITH " + _DATED + """,
+ac AS (SELECT DISTINCT author, community FROM named WHERE community IS NOT NULL)
+SELECT a.community AS community_a, b.community AS community_b, count(*) AS shared
+FROM ac a JOIN ac b ON a.author = b.author AND a.community < b.community
+GROUP BY 1, 2
+"""
+
+INGEST_VOLUME_SQL = """
+WITH e AS (
+  SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date, lower(community) AS community,
+         run_id,
+         CASE WHEN json_type(CAST(raw_response AS JSON), '$.data.children') = 'ARRAY'
+              THEN json_array_length(CAST(raw_response AS JSON), '$.data.children') END AS n
+  FROM listing_envelopes
+)
+SELECT ingest_date, community, count(*) AS envelopes, count(DISTINCT run_id) AS runs,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS children,
+       count(*) FILTER (WHERE n = 0) AS empty_listings,
+       count(*) FILTER (WHERE n IS NULL) AS non_listings
+FROM e GROUP BY ALL
+"""
+
+COMMUNITY_NAME_VARIANTS_SQL = """
+SELECT lower(community) AS community, community AS spelling, count(*) AS envelopes
+FROM listing_envelopes GROUP BY ALL
+"""
+
+WATCHLIST_COVERAGE_SQL = """
+WITH w AS (SELECT lower(community) AS community, active FROM watched_communities),
+b AS (SELECT lower(community) AS community, count(*) AS envelopes,
+             max(ingested_at) AS last_ingested_at FROM listing_envelopes GROUP BY 1)
+SELECT coalesce(w.community, b.community) AS community,
+       CASE WHEN w.active IS NULL THEN 'unlisted' WHEN w.active THEN 'active' ELSE 'inactive' END AS status,
+       coalesce(b.envelopes, 0) AS envelopes, b.last_ingested_at
+FROM w FULL OUTER JOIN b ON w.community = b.community
+"""
+
+ZERO_FILLED_DAILY_ACTIVITY_SQL = "WITH " + _DATED + """
+SELECT community, date_day, posts_count,
+       posts_count - lag(posts_count) OVER w AS posts_dod_change,
+       avg(posts_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS posts_7d_avg
+FROM z WINDOW w AS (PARTITION BY community ORDER BY date_day)
+"""
+
+ACTIVITY_ANOMALIES_SQL = "WITH " + _DATED + """
+SELECT community, date_day, posts_count, m AS baseline_mean, s AS baseline_std,
+       CASE WHEN posts_count - m > 0 THEN 'spike' ELSE 'drop' END AS direction
+FROM (SELECT *, count(*) OVER w28 AS n, avg(posts_count) OVER w28 AS m,
+             stddev_pop(posts_count) OVER w28 AS s
+      FROM z WINDOW w28 AS (PARTITION BY community ORDER BY date_day
+                            ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+WHERE n = 28 AND s > 0 AND abs(posts_count - m) > 3 * s
+"""
+
+INGEST_LAG_SQL = "WITH " + _DATED + """
+SELECT community, count(*) AS posts, avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds,
+       count(*) FILTER (WHERE lag > 86400) AS late_posts
+FROM lags GROUP BY community
+"""
+
+PAYLOAD_FIELD_PROFILE_SQL = "WITH " + _KIDS + """,
+f AS (
+  SELECT unnest(json_keys(json_extract(child, '$.data'))) AS field, child FROM kids
+  WHERE json_type(child, '$.data') = 'OBJECT'
+),
+t AS (
+  SELECT field, json_type(json_extract(child, '$.data'), '$."' || field || '"') AS jt FROM f
+)
+SELECT field,
+  CASE WHEN jt = 'NULL' THEN 'null' WHEN jt = 'VARCHAR' THEN 'string' WHEN jt = 'BOOLEAN' THEN 'boolean'
+       WHEN jt = 'OBJECT' THEN 'object' WHEN jt = 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+  count(*) AS children
+FROM t GROUP BY ALL
+"""
+
+PARTITIONED_BRONZE_SQL = """
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date, count(*) AS rows
+FROM listing_envelopes GROUP BY 1
+"""

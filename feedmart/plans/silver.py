@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart.config import as_instant
 from feedmart.operators.latest import latest_per_key
+from feedmart.plans.staging import CHILDREN_CTE
 from feedmart.schemas import POSTS_CLEAN_COLUMNS
 
 # Newest observation first; equal instants go to the greater run_id. Rows
@@ -90,3 +91,39 @@ def bronze_dedup(bronze: DataFrame) -> DataFrame:
     partial, so repeated batches collapse before the shuffle.
     """
     return bronze.dropDuplicates(["run_id"])
+
+
+# Reference SQL (DuckDB) for the history views, used by tests.
+POST_GROWTH_SQL = "WITH " + CHILDREN_CTE + """
+SELECT post_id, observations, first_seen, last_seen,
+       f.s AS first_score, l.s AS last_score, l.s - f.s AS score_change,
+       f.c AS first_comments, l.c AS last_comments, l.c - f.c AS comments_change
+FROM (
+  SELECT post_id,
+         count(DISTINCT (run_id, ingested_at)) AS observations,
+         min(ingested_at) AS first_seen, max(ingested_at) AS last_seen,
+         arg_min({'s': score, 'c': num_comments}, {'i': ingested_at, 'r': run_id}) AS f,
+         arg_max({'s': score, 'c': num_comments}, {'i': ingested_at, 'r': run_id}) AS l
+  FROM obs WHERE post_id IS NOT NULL GROUP BY post_id)
+"""
+
+POST_VERSION_HISTORY_SQL = "WITH " + CHILDREN_CTE + """,
+v AS (
+  SELECT * FROM (
+    SELECT post_id, ingested_at, run_id, score, num_comments, title, selftext,
+           row_number() OVER (PARTITION BY post_id, ingested_at
+                              ORDER BY run_id DESC, child_index ASC) AS rn
+    FROM obs WHERE post_id IS NOT NULL)
+  WHERE rn = 1
+)
+SELECT post_id, ingested_at AS valid_from, run_id, lead(ingested_at) OVER w AS valid_to,
+       lead(ingested_at) OVER w IS NULL AS is_current, score, num_comments, title, selftext
+FROM v WINDOW w AS (PARTITION BY post_id ORDER BY ingested_at)
+"""
+
+BRONZE_DEDUP_SQL = """
+SELECT run_id, any_value(ingested_at) AS ingested_at, any_value(source) AS source,
+       any_value(community) AS community, any_value(params) AS params,
+       any_value(raw_response) AS raw_response
+FROM listing_envelopes GROUP BY run_id
+"""

@@ -134,7 +134,7 @@ def text_normalize(bronze: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
 # Reference SQL (DuckDB) for the staged observations, used by tests. It
 # restates the rules independently: JSON scalars by type, edge white space
 # (`\s`, Unicode separators and NEL), whole numbers via a decimal check.
-_CHILDREN_CTE = r"""
+CHILDREN_CTE = r"""
 env AS (
   SELECT run_id, ingested_at, source, community, CAST(raw_response AS JSON) AS r
   FROM listing_envelopes
@@ -180,13 +180,13 @@ obs AS (
 )
 """
 
-STG_POSTS_SQL = "WITH " + _CHILDREN_CTE + """
+STG_POSTS_SQL = "WITH " + CHILDREN_CTE + """
 SELECT run_id, ingested_at, source, community, post_id, title, selftext, score,
        num_comments, author, permalink, post_url, is_self, created_ts
 FROM obs
 """
 
-POSTS_CLEAN_CTE = _CHILDREN_CTE + """,
+POSTS_CLEAN_CTE = CHILDREN_CTE + """,
 posts_clean AS (
   SELECT run_id, post_id, community, created_ts, ingested_at, title, selftext, score,
          num_comments, author, post_url

@@ -134,3 +134,84 @@ def quarantine(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line",
         F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined").alias("status"),
         "reason", *envelope_from_doc())
+
+
+# Reference SQL (DuckDB) for line validation, used by tests. DuckDB's
+# `json_valid` is strict: trailing text and a byte-order mark fail it.
+LANDED_LINES_CTE = r"""
+l AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM landing_lines),
+nb AS (SELECT * FROM l WHERE regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') <> ''),
+p AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'
+              THEN CAST(line AS JSON) END AS doc
+  FROM nb
+),
+v AS (
+  SELECT *, doc IS NOT NULL AS is_json,
+         doc IS NOT NULL AND json_type(doc, '$.ingested_at') IS NOT NULL
+             AND json_type(doc, '$.ingested_at') <> 'NULL' AS at_present,
+         CASE WHEN json_type(doc, '$.ingested_at') = 'VARCHAR'
+              THEN json_extract_string(doc, '$.ingested_at') END AS at_text,
+         CASE WHEN json_type(doc, '$.run_id') IN ('OBJECT', 'ARRAY', 'NULL') THEN NULL
+              ELSE json_extract_string(doc, '$.run_id') END AS run_id
+  FROM p
+),
+w AS (
+  SELECT *, coalesce(regexp_full_match(at_text,
+              '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+              AND TRY_CAST(at_text AS TIMESTAMPTZ) IS NOT NULL, false) AS at_ok
+  FROM v
+)
+"""
+
+NDJSON_FILE_LOAD_SQL = "WITH " + LANDED_LINES_CTE + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE bad) AS bad_lines,
+       count(*) FILTER (WHERE bad) = 0 AS loaded,
+       CASE WHEN count(*) FILTER (WHERE bad) = 0 THEN count(*) ELSE 0 END AS loaded_rows
+FROM (SELECT *, NOT is_json OR (at_present AND NOT at_ok) AS bad FROM w)
+GROUP BY file_name
+"""
+
+NDJSON_QUARANTINE_SQL = "WITH " + LANDED_LINES_CTE + """
+SELECT file_name, line_no, CASE WHEN reason IS NULL THEN 'loaded' ELSE 'quarantined' END AS status,
+       reason
+FROM (SELECT *, CASE WHEN NOT is_json THEN 'not_json' WHEN NOT at_ok THEN 'bad_ingested_at'
+                     WHEN run_id IS NULL THEN 'missing_run_id' END AS reason FROM w)
+"""
+
+TYPED_CAST_QUARANTINE_SQL = "WITH " + LANDED_LINES_CTE + r""",
+lists AS (
+  SELECT file_name, line_no,
+         CASE WHEN json_type(doc, '$.raw_response.data.children') = 'ARRAY'
+              THEN CAST(json_extract(doc, '$.raw_response.data.children') AS JSON[]) END AS kids
+  FROM w WHERE is_json
+),
+kids AS (
+  SELECT file_name, line_no, unnest(kids) AS child, generate_subscripts(kids, 1) - 1 AS child_index
+  FROM lists
+),
+vals AS (
+  SELECT file_name, line_no, child_index,
+    CASE WHEN json_type(child, '$.data.id') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.id') END AS post_id,
+    CASE WHEN json_type(child, '$.data.score') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.score') END AS score,
+    CASE WHEN json_type(child, '$.data.num_comments') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.num_comments') END AS num_comments,
+    CASE WHEN json_type(child, '$.data.is_self') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.is_self') END AS is_self,
+    CASE WHEN json_type(child, '$.data.created_utc') IN ('OBJECT','ARRAY','NULL') THEN NULL ELSE json_extract_string(child, '$.data.created_utc') END AS created_utc
+  FROM kids
+),
+checked AS (
+  SELECT *,
+    score IS NOT NULL AND NOT coalesce(TRY_CAST(score AS DOUBLE) = floor(TRY_CAST(score AS DOUBLE)), false) AS bad_score,
+    num_comments IS NOT NULL AND NOT coalesce(TRY_CAST(num_comments AS DOUBLE) = floor(TRY_CAST(num_comments AS DOUBLE)), false) AS bad_comments,
+    is_self IS NOT NULL AND lower(is_self) NOT IN ('true', 'false') AS bad_self,
+    created_utc IS NOT NULL AND NOT coalesce(TRY_CAST(created_utc AS DOUBLE) = floor(TRY_CAST(created_utc AS DOUBLE)), false) AS bad_created
+  FROM vals
+)
+SELECT file_name, line_no, CAST(child_index AS INTEGER) AS child_index, post_id,
+  CASE WHEN bad_score THEN 'score' WHEN bad_comments THEN 'num_comments'
+       WHEN bad_self THEN 'is_self' ELSE 'created_utc' END AS field,
+  CASE WHEN bad_score THEN score WHEN bad_comments THEN num_comments
+       WHEN bad_self THEN is_self ELSE created_utc END AS raw_value
+FROM checked WHERE bad_score OR bad_comments OR bad_self OR bad_created
+"""
