@@ -15,6 +15,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedmart.functions.json import json_scalar_text
 
@@ -31,7 +32,7 @@ def _one_object(text: str | None) -> bool:
         return False
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def is_single_json_object(lines: pd.Series) -> pd.Series:
     """True when the text is exactly one JSON object (strict, no trailing text)."""
     return lines.map(_one_object).astype(bool)
