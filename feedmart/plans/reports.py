@@ -306,9 +306,8 @@ def posts_count_forecast(posts: DataFrame, horizon: int = 7, history_days: int =
         "community", "all_mean", "all_std",
         F.posexplode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon)))
          .alias("_h", "forecast_date"))
-    f = future.join(by_dow, (future.community == by_dow.community)
-                    & (F.dayofweek(future.forecast_date) == by_dow.dow), "left").drop(
-        by_dow.community)
+    f = (future.withColumn("dow", F.dayofweek("forecast_date"))
+               .join(by_dow, ["community", "dow"], "left"))
     mean = F.coalesce("dow_mean", "all_mean")
     std = F.coalesce("dow_std", "all_std")
     return f.select(
