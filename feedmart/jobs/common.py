@@ -29,11 +29,20 @@ def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """posts_clean stored once, and the three gold models built from it."""
+    """The four models, each stored once and read back for the checks.
+
+    The gold tables are built from the stored posts_clean, and every check
+    then scans a small stored table instead of recomputing its model.
+    """
     wh = warehouse(spark)
-    path, _ = wh.write_version("posts_clean", current_posts(spark, data_dir), new_version())
+    version = new_version()
+    path, _ = wh.write_version("posts_clean", current_posts(spark, data_dir), version)
     posts = wh.read_path(path)
-    return {"posts_clean": posts, **build_gold(posts)}
+    out = {"posts_clean": posts}
+    for name, df in build_gold(posts).items():
+        gpath, _ = wh.write_version(name, df, version)
+        out[name] = wh.read_path(gpath)
+    return out
 
 
 def latest_ingest(bronze: DataFrame) -> datetime | None:

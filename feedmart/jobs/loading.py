@@ -74,10 +74,14 @@ def typed_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append backfilled landed lines to bronze, rebuild the models, return the fact."""
+    """Append backfilled landed lines to bronze, rebuild the models, return the fact.
+
+    Lines that fail validation, or hold a post whose fields break the typing
+    rules, are quarantined instead of appended.
+    """
     p = _load_paths(spark)
-    loading.quarantine_lines(spark, read_landing_lines(spark, data_dir), p["appends"],
-                             "backfill", p["quarantine"], p["staging"])
+    loading.backfill_lines(spark, read_landing_lines(spark, data_dir), p["appends"],
+                           "backfill", p["quarantine"], p["staging"])
     bronze = loading.bronze_with_appends(spark, read_bronze(spark, data_dir), p["appends"])
     _, models = publish.build_models(spark, bronze, warehouse(spark))
     return models["fct_daily_activity"]

@@ -84,18 +84,44 @@ def quarantine_lines(spark: SparkSession, lines: DataFrame, appends_path: str, l
     return q.select("file_name", "line_no", "status", "reason")
 
 
+def backfill_lines(spark: SparkSession, lines: DataFrame, appends_path: str, load_id: str,
+                   quarantine_path: str, staging_path: str) -> DataFrame:
+    """Load older landed lines for a backfill; returns the per-line status.
+
+    As in the line-by-line load, with one more reason: a line holding a post
+    whose typed fields break the staging rules is quarantined as
+    'bad_post_field', so one bad value cannot fail the rebuild of history.
+    """
+    parsed = materialize(spark, landing.parsed_lines(lines), f"{staging_path}-parsed")
+    q = landing.quarantine(lines, parsed)
+    bad = typed_cast_failures(lines, parsed).select("file_name", "line_no").distinct() \
+        .withColumn("_bad", F.lit(True))
+    q = q.join(bad, ["file_name", "line_no"], "left").select(
+        *[c for c in q.columns if c not in ("status", "reason")],
+        F.when(F.col("reason").isNull() & F.col("_bad").isNotNull(), "quarantined")
+         .otherwise(F.col("status")).alias("status"),
+        F.when(F.col("reason").isNull() & F.col("_bad").isNotNull(), "bad_post_field")
+         .otherwise(F.col("reason")).alias("reason"))
+    q = materialize(spark, q, staging_path)
+    write_load(q.where(F.col("status") == "loaded"), appends_path, load_id)
+    (q.where(F.col("status") == "quarantined")
+      .select("file_name", "line_no", F.col("line").alias("raw_line"), "reason")
+      .write.mode("overwrite").parquet(f"{quarantine_path}/{LOAD_COLUMN}={load_id}"))
+    return q.select("file_name", "line_no", "status", "reason")
+
+
 # Order in which typed fields are checked, and the rule each must pass.
 TYPED_FIELDS = ["score", "num_comments", "is_self", "created_utc"]
 
 
-def typed_cast_failures(lines: DataFrame) -> DataFrame:
+def typed_cast_failures(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Children of landed lines whose typed fields break the rules, instead of failing.
 
     One row per failing child: the first of score, num_comments, is_self,
     created_utc whose non-null value is not a whole number (or not
     true/false for is_self), with that value as text.
     """
-    p = landing.parse_lines(landing.distinct_lines(lines)).where("is_json")
+    p = (parsed if parsed is not None else landing.parsed_lines(lines)).where("is_json")
     resp = F.variant_get("doc", "$.raw_response", "variant")
     kids = p.select("file_name", "line_no",
                     F.posexplode(children_array(resp)).alias("child_index", "child"))

@@ -119,14 +119,20 @@ def file_rows(verdicts: DataFrame) -> DataFrame:
         "raw_response")
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Distinct, non-blank lines with their parse and validity flags."""
+    return parse_lines(distinct_lines(lines).where(~is_blank(F.col("line"))))
+
+
+def quarantine(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Line-by-line validation: status 'loaded' or 'quarantined', with a reason.
 
     Reasons, the first that applies: not_json, bad_ingested_at (missing,
     null or not ISO 8601 with an offset), missing_run_id. Envelope columns
-    are filled for loaded lines.
+    are filled for loaded lines. `parsed` (from `parsed_lines`) can be
+    passed to reuse a stored parse.
     """
-    p = parse_lines(distinct_lines(lines).where(~is_blank(F.col("line"))))
+    p = parsed if parsed is not None else parsed_lines(lines)
     reason = (F.when(~F.col("is_json"), "not_json")
                .when(~F.coalesce(F.col("ingested_at_ok"), F.lit(False)), "bad_ingested_at")
                .when(F.col("run_id_text").isNull(), "missing_run_id"))
