@@ -13,9 +13,17 @@ def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
             .parquet(path))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                   checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now through `handler`, then stop."""
+    """Process everything available now through `handler`, then stop.
+
+    State (deduplication keys, window counts) lives in RocksDB on executor
+    disk and is checkpointed, so it can outgrow memory.
+    """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     q = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

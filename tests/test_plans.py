@@ -38,3 +38,16 @@ def test_scan_reads_only_needed_columns(spark, sf001):
         read_bronze(spark, sf001)))))
     scan = p.split("Scan parquet")[1].split("\n\n")[0]
     assert "params" not in scan and "source" not in scan
+
+
+def test_freshness_prunes_old_partitions(spark, sf001, tmp_path):
+    from feedmart.plans import checks
+    from feedmart.sources import bronze as bronze_table
+    path = str(tmp_path / "bronze")
+    bronze_table.rewrite_partitioned(read_bronze(spark, sf001), path)
+    f = checks.freshness_check(bronze_table.read(spark, path), "2024-08-16T00:00:00",
+                               partition_column=bronze_table.PARTITION_COLUMN)
+    p = plan(f)
+    assert "PartitionFilters: [isnotnull(ingest_date" in p and "2024-08-14" in p
+    assert "GreaterThanOrEqual(ingested_at" in p
+    assert f.first().passed
