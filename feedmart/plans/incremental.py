@@ -8,9 +8,10 @@ is merged into the stored tables:
   posts are mostly re-observed while young, so a daily batch touches the
   newest partitions.
 * `fact` is partitioned by a hash bucket of the community. After a merge,
-  every bucket holding a community touched by a changed post is rebuilt
-  from the current posts, trends included (a new post changes its own day
-  and the later rows of its series).
+  the communities touched by a changed post are recomputed from the
+  current posts, trends included (a new post changes its own day and the
+  later rows of its series); the other communities of their buckets are
+  carried over unchanged.
 
 Both rewrites go through a staging folder, because Spark cannot overwrite a
 table it is reading in the same job; the overwrite is then limited to the
@@ -139,20 +140,31 @@ def _with_null(names, df: DataFrame) -> list[str | None]:
 
 def refresh_fact(spark: SparkSession, tables: IncrementalTables, communities: list[str | None],
                  tag: str, exists: bool = True) -> None:
-    """Rebuild the fact rows of every bucket holding one of `communities`."""
+    """Recompute the fact rows of `communities` and rewrite the buckets holding them.
+
+    Only the touched communities are recomputed from the current posts;
+    the other communities sharing their buckets are carried over from the
+    stored fact unchanged.
+    """
     if not communities:
         return
-    buckets = (spark.createDataFrame([(c,) for c in communities], "community string")
-               .select(bucket_of(F.col("community")).alias(BUCKET_PARTITION)).distinct())
-    wanted = {r[0] for r in buckets.collect()}
-    posts = tables.read_posts(spark).withColumn(BUCKET_PARTITION, bucket_of(F.col("community")))
-    scope = posts.where(F.col(BUCKET_PARTITION).isin(sorted(wanted))).drop(BUCKET_PARTITION)
-    fact = gold.fct_daily_activity(scope).withColumn(
+    touched = spark.createDataFrame([(c,) for c in communities], "community string")
+    keyed = touched.withColumn(BUCKET_PARTITION, bucket_of(F.col("community")))
+    wanted = {r[0] for r in keyed.select(BUCKET_PARTITION).distinct().collect()}
+    is_touched = F.col("community").eqNullSafe(F.col("_t"))
+    t = touched.select(F.col("community").alias("_t"))
+    posts = tables.read_posts(spark).join(t, is_touched, "left_semi")
+    fresh = gold.fct_daily_activity(posts).withColumn(
         BUCKET_PARTITION, bucket_of(F.col("community")))
+    if exists:
+        kept = (spark.read.parquet(tables.fact)
+                .where(F.col(BUCKET_PARTITION).isin(sorted(wanted)))
+                .join(t, is_touched, "left_anti"))
+        fresh = fresh.unionByName(kept.select(*FACT_COLUMNS, BUCKET_PARTITION))
     staged = f"{tables.staging}/fact-{tag}"
     present = Observation(f"buckets-{tag}")
-    (fact.observe(present, F.collect_set(BUCKET_PARTITION).alias("b"))
-         .write.mode("overwrite").parquet(staged))
+    (fresh.observe(present, F.collect_set(BUCKET_PARTITION).alias("b"))
+          .write.mode("overwrite").parquet(staged))
     rebuilt = spark.read.parquet(staged)
     if wanted - set(present.get["b"]) and exists:
         # A bucket lost all its rows; a partition overwrite cannot empty it,
