@@ -3,7 +3,6 @@
 import io
 from contextlib import redirect_stdout
 
-from feedmart.jobs import models
 from feedmart.plans import gold, silver, staging
 from feedmart.sources.tables import read_bronze
 
@@ -23,7 +22,6 @@ def test_latest_post_limits_before_shuffle(spark, sf001):
 
 
 def test_fact_has_one_window_and_no_python(spark, sf001):
-    posts = models.current_posts(spark, sf001) if hasattr(models, "current_posts") else None
     posts = silver.posts_clean(staging.observations(read_bronze(spark, sf001)))
     p = plan(gold.fct_daily_activity(posts))
     assert p.count("Window (") == 2  # the latest-post window and the trend window
