@@ -92,6 +92,16 @@ def posts_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.posts_count_forecast(current_posts(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the post count forecast, per community."""
+    return reports.forecast_backtest(current_posts(spark, data_dir))
+
+
+def author_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when each named author first posted."""
+    return reports.author_first_seen(current_posts(spark, data_dir))
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payload_field_profile(read_bronze(spark, data_dir))
 

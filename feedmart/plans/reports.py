@@ -285,15 +285,15 @@ def approx_ingest_lag_quantiles(obs: DataFrame, accuracy: int = 10000) -> DataFr
         F.col("_q")[2].alias("q75"))
 
 
-def posts_count_forecast(posts: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
-    """Seasonal-average forecast of each community's daily posts for the next days.
-
-    For each of the `horizon` days after a community's last active day,
-    the forecast is the mean count of the same weekday over its last
-    `history_days` days of the zero-filled series (falling back to the
-    mean of all those days), with a band of one standard deviation.
+def forecast_from_series(z: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
+    """Seasonal-average forecast from a dense daily series (community, date_day, posts_count).
+
+    For each of the `horizon` days after a community's last day, the
+    forecast is the mean count of the same weekday over its last
+    `history_days` days (falling back to the mean of all those days), with
+    a band of one standard deviation. Every step is an aggregate or a join
+    on (community, weekday), so the work is spread by community.
     """
-    z = zero_filled_daily_activity(posts).select("community", "date_day", "posts_count")
     last = z.groupBy("community").agg(F.max("date_day").alias("last_day"))
     recent = (z.join(last, "community")
                .where(F.col("date_day") > F.date_sub("last_day", history_days)))
@@ -313,7 +313,55 @@ def posts_count_forecast(posts: DataFrame, horizon: int = 7, history_days: int =
     return f.select(
         "community", "forecast_date", (F.col("_h") + 1).cast("int").alias("horizon"),
         mean.alias("posts_forecast"),
-        F.greatest(mean - std, F.lit(0.0)).alias("lower"), (mean + std).alias("upper"))
+        F.greatest(mean - std, F.lit(0.0)).alias("lower"), (mean + std).alias("upper"),
+        F.col("all_mean").alias("naive_forecast"))
+
+
+def posts_count_forecast(posts: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
+    """Forecast each community's daily posts for the `horizon` days after its last active day."""
+    z = zero_filled_daily_activity(posts).select("community", "date_day", "posts_count")
+    return forecast_from_series(z, horizon, history_days).drop("naive_forecast")
+
+
+def forecast_backtest(posts: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
+    """Held-out accuracy of the forecast: hide each community's last `horizon` days.
+
+    The forecast is made from the series before the hidden days and scored
+    against their true counts, next to a naive forecast (the plain mean of
+    the history window). skill = 1 - mae_forecast / mae_naive (NULL when the
+    naive error is 0). Communities with no history before the hidden days
+    give no row.
+    """
+    z = zero_filled_daily_activity(posts).select("community", "date_day", "posts_count")
+    cut = z.groupBy("community").agg(F.date_sub(F.max("date_day"), horizon).alias("_cut"))
+    zc = z.join(cut, "community")
+    history = zc.where(F.col("date_day") <= F.col("_cut")).drop("_cut")
+    actual = zc.where(F.col("date_day") > F.col("_cut")).select(
+        "community", F.col("date_day").alias("forecast_date"), "posts_count")
+    f = forecast_from_series(history, horizon, history_days).join(
+        actual, ["community", "forecast_date"])
+    scored = f.groupBy("community").agg(
+        F.count(F.lit(1)).alias("days_scored"),
+        F.avg(F.abs(F.col("posts_forecast") - F.col("posts_count"))).alias("mae_forecast"),
+        F.avg(F.abs(F.col("naive_forecast") - F.col("posts_count"))).alias("mae_naive"))
+    return scored.withColumn(
+        "skill", F.when(F.col("mae_naive") > 0,
+                        1 - F.col("mae_forecast") / F.col("mae_naive")))
+
+
+def author_first_seen(posts: DataFrame) -> DataFrame:
+    """Per named author: where and when they first posted, and how much since.
+
+    The first post is the earliest creation time (ties to the smaller
+    post_id); `min_by` combines map-side, so a prolific author costs one
+    partial row per task.
+    """
+    p = _named_authors(posts).where(F.col("created_ts").isNotNull())
+    first = F.min_by(F.struct("community", "created_ts"), F.struct("created_ts", "post_id"))
+    g = p.groupBy("author").agg(first.alias("_f"), F.count(F.lit(1)).alias("posts"))
+    return g.select("author", F.col("_f.community").alias("first_community"),
+                    F.col("_f.created_ts").alias("first_post_ts"),
+                    F.to_date("_f.created_ts").alias("first_date"), "posts")
 
 
 def payload_field_profile(bronze: DataFrame) -> DataFrame:
@@ -474,3 +522,11 @@ PARTITIONED_BRONZE_SQL = """
 SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date, count(*) AS rows
 FROM listing_envelopes GROUP BY 1
 """
+
+AUTHOR_FIRST_SEEN_SQL = "WITH " + _DATED + """
+SELECT author, f.c AS first_community, f.t AS first_post_ts,
+       CAST(timezone('UTC', f.t) AS DATE) AS first_date, posts
+FROM (SELECT author, arg_min({'c': community, 't': created_ts}, {'t': created_ts, 'p': post_id}) AS f,
+             count(*) AS posts
+      FROM named WHERE created_ts IS NOT NULL GROUP BY author)
+"""

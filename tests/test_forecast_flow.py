@@ -50,3 +50,12 @@ def test_daily_refresh_publishes_or_holds(spark, sf001):
     assert {k for k in steps if k.startswith("publish ")} == {
         "publish posts_clean", "publish dim_date", "publish dim_community",
         "publish fct_daily_activity"}
+
+
+def test_backtest_scores_the_hidden_week(spark):
+    counts = [(3 if i % 7 in (5, 6) else 1) for i in range(63)]
+    bt = reports.forecast_backtest(_posts_for(spark, counts)).collect()
+    assert len(bt) == 1 and bt[0].days_scored == 7
+    # A strictly weekly pattern is predicted exactly by the weekday mean.
+    assert bt[0].mae_forecast == pytest.approx(0.0) and bt[0].mae_naive > 0
+    assert bt[0].skill == pytest.approx(1.0)
