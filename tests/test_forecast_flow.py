@@ -24,18 +24,20 @@ def _posts_for(spark, counts):
     return silver.posts_clean(staging.observations(bronze(spark, rows)))
 
 
-def test_forecast_is_weekday_mean_of_last_four_weeks(spark):
+def test_forecast_is_mean_of_last_two_weeks(spark):
     counts = [(i * 7) % 5 + (3 if i % 7 == 0 else 0) for i in range(40)]
     counts[-1] = max(counts[-1], 1)
     got = {r.horizon: r for r in reports.posts_count_forecast(_posts_for(spark, counts)).collect()}
     last = date(2024, 1, 1) + timedelta(days=len(counts) - 1)
-    recent = {date(2024, 1, 1) + timedelta(days=i): c for i, c in enumerate(counts)
-              if i >= len(counts) - 28}
+    window = counts[-14:]
+    mean = sum(window) / 14
+    std = (sum((c - mean) ** 2 for c in window) / 14) ** 0.5
+    assert sorted(got) == list(range(1, 8))
     for h in range(1, 8):
-        day = last + timedelta(days=h)
-        same = [c for d, c in recent.items() if d.weekday() == day.weekday()]
-        assert got[h].forecast_date == day
-        assert got[h].posts_forecast == pytest.approx(sum(same) / len(same))
+        assert got[h].forecast_date == last + timedelta(days=h)
+        assert got[h].posts_forecast == pytest.approx(mean)
+        assert got[h].upper == pytest.approx(mean + std)
+        assert got[h].lower == pytest.approx(max(mean - std, 0.0))
 
 
 def test_daily_refresh_stops_when_stale(spark, sf001):
@@ -53,9 +55,13 @@ def test_daily_refresh_publishes_or_holds(spark, sf001):
 
 
 def test_backtest_scores_the_hidden_week(spark):
-    counts = [(3 if i % 7 in (5, 6) else 1) for i in range(63)]
+    counts = [1 + (i % 3) for i in range(40)]
     bt = reports.forecast_backtest(_posts_for(spark, counts)).collect()
     assert len(bt) == 1 and bt[0].days_scored == 7
-    # A strictly weekly pattern is predicted exactly by the weekday mean.
-    assert bt[0].mae_forecast == pytest.approx(0.0) and bt[0].mae_naive > 0
-    assert bt[0].skill == pytest.approx(1.0)
+    hist, hidden = counts[:-7], counts[-7:]
+    mean = sum(hist[-14:]) / 14
+    mae = sum(abs(mean - c) for c in hidden) / 7
+    naive = sum(abs(hist[-1] - c) for c in hidden) / 7
+    assert bt[0].mae_forecast == pytest.approx(mae)
+    assert bt[0].mae_naive == pytest.approx(naive)
+    assert bt[0].skill == pytest.approx(1 - mae / naive)
