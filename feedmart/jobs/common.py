@@ -39,8 +39,7 @@ def models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     path, _ = wh.write_version("posts_clean", current_posts(spark, data_dir), version)
     posts = wh.read_path(path)
     out = {"posts_clean": posts}
-    for name, df in build_gold(posts).items():
-        gpath, _ = wh.write_version(name, df, version)
+    for name, (gpath, _) in wh.write_versions(build_gold(posts), version).items():
         out[name] = wh.read_path(gpath)
     return out
 

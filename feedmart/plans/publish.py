@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -54,6 +55,20 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return path, int(obs.get["rows"])
 
+    def write_versions(self, tables: Mapping[str, DataFrame], version: str
+                       ) -> dict[str, tuple[str, int]]:
+        """Write independent tables as concurrent Spark jobs; return paths and counts.
+
+        Each table is its own job; submitting them together lets their
+        small stages share the cluster instead of running one after another.
+        """
+        if len(tables) <= 1:
+            return {n: self.write_version(n, df, version) for n, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {n: pool.submit(self.write_version, n, df, version)
+                       for n, df in tables.items()}
+            return {n: f.result() for n, f in futures.items()}
+
     def read_path(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
@@ -114,8 +129,7 @@ def build_models(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
     posts = warehouse.read_path(clean_path)
     sizes = {"stg_posts": int(stg_rows.get["rows"]), "posts_clean": clean_rows}
     models = {"posts_clean": posts}
-    for name, df in build_gold(posts).items():
-        path, n = warehouse.write_version(name, df, version)
+    for name, (path, n) in warehouse.write_versions(build_gold(posts), version).items():
         sizes[name] = n
         models[name] = warehouse.read_path(path)
     warehouse.publish({t: version for t in MODEL_TABLES})
@@ -144,8 +158,8 @@ def checked_publish(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse
     posts = warehouse.read_path(clean_path)
     models: dict[str, DataFrame] = {"posts_clean": posts}
     sizes = {"posts_clean": clean_rows}
-    for name, df in build_gold(posts).items():
-        path, sizes[name] = warehouse.write_version(name, df, version)
+    for name, (path, n) in warehouse.write_versions(build_gold(posts), version).items():
+        sizes[name] = n
         models[name] = warehouse.read_path(path)
 
     summary = checks.declared_checks(models).unionByName(checks.relationship_summary(models))
