@@ -201,8 +201,11 @@ def run_daily_batches(spark: SparkSession, bronze: DataFrame, tables: Incrementa
     """Merge bronze one UTC ingest day at a time, oldest first, resuming after stops.
 
     Each day's envelopes are selected with a range on `ingested_at`, which
-    the Parquet scan can use to skip row groups of other days.
+    the Parquet scan can use to skip row groups of other days. The staged
+    observations are planned once; each day only adds its filter, which
+    Catalyst pushes below the flatten to the scan.
     """
+    obs = staging.observations(bronze)
     done = _done_batches(spark, tables)
     posts_exist = table_exists(spark, tables.posts)
     fact_exists = table_exists(spark, tables.fact)
@@ -211,9 +214,9 @@ def run_daily_batches(spark: SparkSession, bronze: DataFrame, tables: Incrementa
         if tag in done:
             continue
         start = datetime.combine(day, time.min, tzinfo=timezone.utc)
-        batch = bronze.where((F.col("ingested_at") >= F.lit(start))
-                             & (F.col("ingested_at") < F.lit(start + timedelta(days=1))))
-        touched = merge_posts(spark, tables, staging.observations(batch), tag, posts_exist)
+        batch = obs.where((F.col("ingested_at") >= F.lit(start))
+                          & (F.col("ingested_at") < F.lit(start + timedelta(days=1))))
+        touched = merge_posts(spark, tables, batch, tag, posts_exist)
         posts_exist = True
         if with_fact:
             refresh_fact(spark, tables, touched, tag, fact_exists)
