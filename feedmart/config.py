@@ -49,11 +49,11 @@ def ship_code() -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder for tables and checkpoints that every executor can reach.
 
-    A cluster names its shared folder in ``spark.checkpoint.dir``; jobs
-    write there. Only when that setting is absent (a local session) is a
+    A cluster names its shared folder in ``spark.checkpoint.dir`` (or sets
+    it with ``setCheckpointDir``); jobs write there. Only when that setting is absent (a local session) is a
     fresh folder under the system temp directory taken and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="feedmart-")
         spark.conf.set("spark.checkpoint.dir", root)
