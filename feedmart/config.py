@@ -10,7 +10,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-# Site origin prefixed to a post's `url` to form `post_url`.
+# Site origin of the listing API, prefixed to a post's `url` to form `post_url`
+# (also the default base address of the live HTTP transport).
 SITE_ORIGIN = "https://www.reddit.com"
 # Label written into the `source` column of bronze envelopes.
 DEFAULT_SOURCE = "listing_api"

@@ -173,13 +173,15 @@ obs AS (
     CAST(CAST(score AS DOUBLE) AS BIGINT) AS score,
     CAST(CAST(num_comments AS DOUBLE) AS BIGINT) AS num_comments,
     author, permalink,
-    'https://www.reddit.com' || url AS post_url,
+    '{ORIGIN}' || url AS post_url,
     CASE lower(is_self) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_self,
     to_timestamp(CAST(CAST(created_utc AS DOUBLE) AS BIGINT)) AS created_ts
   FROM fields
 )
 """
 
+CHILDREN_CTE = CHILDREN_CTE.replace("{ORIGIN}", SITE_ORIGIN)
+
 STG_POSTS_SQL = "WITH " + CHILDREN_CTE + """
 SELECT run_id, ingested_at, source, community, post_id, title, selftext, score,
        num_comments, author, permalink, post_url, is_self, created_ts

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from feedmart.config import SITE_ORIGIN
 from feedmart.sources import listing_api
 
 SCHEMA = ("community string, attempts_used int, final_status int, succeeded boolean, "
@@ -86,7 +87,7 @@ class ListingReader(DataSourceReader):
             sleep = _recorded
         else:
             transport = listing_api.HttpTransport(
-                self.options.get("base_url", "https://www.reddit.com"),
+                self.options.get("base_url", SITE_ORIGIN),
                 self.options.get("user_agent", "feedmart/0.1"),
                 float(self.options.get("timeout", 20)))
             sleep = time.sleep
