@@ -1,5 +1,7 @@
 """Point-in-time views and incremental maintenance, against full rebuilds."""
 
+import pytest
+
 import compare
 from feedmart.jobs import reports as report_jobs
 from feedmart.plans import gold, history, incremental, silver, staging
@@ -46,3 +48,28 @@ def test_daily_batches_equal_full_build_and_resume(spark, tmp_path):
 
 def test_default_cutoffs_run(spark, sf001):
     assert report_jobs.fact_change_audit(spark, sf001).count() >= 0
+
+
+def test_resume_after_a_crash_mid_batch(spark, tmp_path, monkeypatch):
+    b = bronze(spark, GOLDEN)
+    tables = incremental.IncrementalTables(*(str(tmp_path / n) for n in
+                                             ("posts", "fact", "staging", "progress")))
+    real = incremental.refresh_fact
+    calls = []
+
+    def crash_on_second(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("executor lost")  # made up for the test
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(incremental, "refresh_fact", crash_on_second)
+    with pytest.raises(RuntimeError):
+        incremental.run_daily_batches(spark, b, tables, with_fact=True)
+    assert spark.read.parquet(tables.progress).count() == 1
+    monkeypatch.setattr(incremental, "refresh_fact", real)
+    incremental.run_daily_batches(spark, b, tables, with_fact=True)
+    posts = silver.posts_clean(staging.observations(b))
+    assert compare.spark_rows(tables.read_posts(spark)) == compare.spark_rows(posts)
+    assert compare.spark_rows(tables.read_fact(spark)) == \
+        compare.spark_rows(gold.fct_daily_activity(posts))
