@@ -40,10 +40,13 @@ def child_scalars(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame
     """
     keep = ENVELOPE_KEEP if keep is None else keep
     exploded = explode_children(bronze, keep=keep)
-    return exploded.select(
-        *keep,
-        F.col("child_index").cast("int").alias("child_index"),
-        *[json_scalar_text(child_field(F.col("child"), f)).alias(f) for f in POST_FIELDS],
+    # Each field's variant is sliced out once, then typed by column reference.
+    fields = exploded.select(
+        *keep, F.col("child_index").cast("int").alias("child_index"),
+        *[child_field(F.col("child"), f).alias(f"_v_{f}") for f in POST_FIELDS])
+    return fields.select(
+        *keep, "child_index",
+        *[json_scalar_text(F.col(f"_v_{f}")).alias(f) for f in POST_FIELDS],
     )
 
 
