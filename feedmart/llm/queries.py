@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.config import table_path
-from feedmart.llm import bpe, exact_dedup, mixing, quality, sharding
+from feedmart.config import scratch_path, table_path
+from feedmart.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, quality, secrets, sharding, toxicity, warc
 
 # Weights of the sources in code point order, repeating.
 MIXTURE = mixing.Mixture(weights=(5, 2, 1))
@@ -55,3 +55,42 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which one stays of those with an equal text."""
     return exact_dedup.groups(read(spark, data_dir, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document; a source owns its documents, each a repository of its own."""
+    scanned = secrets.scan(read(spark, data_dir, "documents"), owner="source", repository="doc_id")
+    of_kind = lambda k: F.size(F.filter("finds", lambda f: f.kind == k)).cast("long").alias(f"n_{k}")
+    base = F.filter("finds", lambda f: f.kind.isin(*secrets.BASE_KINDS))
+    return scanned.select(
+        "doc_id", *map(of_kind, secrets.BASE_KINDS), F.sha2(secrets.listed(base), 256).alias("base_sha256"),
+        secrets.listed(F.col("finds")).alias("spans"), F.size(F.filter("finds", lambda f: f.live)).cast("long").alias("n_live"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    found = ngram_join.linked_groups(read(spark, data_dir, "documents"), ngram_join.Likeness(words=3, percent=90))
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, learnt without the fifth of labels that is held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    return toxicity.scored(read(spark, data_dir, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to WARC archives and read back."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(read(spark, data_dir, "pages"), path)
+    number = lambda c: F.regexp_extract(c, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
+    return warc.read_archives(spark, path).where("type is not null").select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of lines in each document that are like an earlier line of the corpus."""
+    documents = read(spark, data_dir, "documents")
+    return line_dedup.by_document(documents, line_dedup.repeated_lines(documents)).drop("row_id")
