@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,3 +80,24 @@ def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias(ROW_ID))
     gone = dropped.select(F.col(ROW_ID).alias("gone"))
     return rows.join(gone, F.col(ROW_ID) == F.col("gone"), "left_anti").select("document.*")
+
+
+# Rows are marked by what their number leaves after division by this prime, one bit each.
+MARKS = 8_388_593
+MARKS_IN_PART = 32_768
+
+
+def marks(rows: DataFrame) -> np.ndarray:
+    """A filter of fixed size for the row numbers in the only column of `rows`.
+
+    `marks(rows)[numbers % MARKS]` is true for every number in `rows` and for few others,
+    as long as there are far fewer rows than marks. It lets a scan pass over
+    rows that a later join would drop.
+    """
+    mark = F.col(rows.columns[0]) % MARKS
+    parts = (rows.select(mark.alias("mark")).groupBy(F.floor(F.col("mark") / MARKS_IN_PART).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("mark") % MARKS_IN_PART).alias("bits")).collect())
+    found = np.zeros((MARKS // MARKS_IN_PART + 1, MARKS_IN_PART), bool)
+    for r in parts:
+        found[r.part] = np.unpackbits(np.frombuffer(bytes(r.bits), np.uint8), bitorder="little")
+    return found.ravel()

@@ -23,13 +23,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from feedmart.llm.common import ROW_ID, map_batches, numbered, stored, utf8, without
+from feedmart.llm.common import MARKS, ROW_ID, map_batches, marks, numbered, stored, utf8, without
 from feedmart.llm.components import components
 
 # Counters of token frequencies for each order. Tokens that share a counter
 # share a place in the order; the result doesn't depend on it.
-COUNTERS = 2**19
+COUNTERS = 2**18
 # Counters are summed in parts of this size.
 PART = 2**14
 ORDERS = 2
@@ -83,28 +84,48 @@ def counters(tokens: np.ndarray, order: int) -> np.ndarray:
     return (places(tokens, order) >> np.uint64(20)) % np.uint64(COUNTERS)
 
 
-def rarity(texts: DataFrame, words: int) -> np.ndarray:
-    """For each order and counter, how common its tokens are, from 0 to 255.
+def fingerprints(documents: DataFrame, likeness: Likeness) -> DataFrame:
+    """The size and fingerprint of each row's set, and rows with `counts` of tokens by counter.
 
-    Every text counts. Tasks send fixed arrays, so the size doesn't depend on the corpus.
+    Every text counts. A task adds up its counters and sends them in parts, so
+    their size doesn't depend on the corpus.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = Hashes(), np.zeros((ORDERS, COUNTERS), np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = Hashes(), np.zeros((ORDERS, COUNTERS), np.uint32)
         for batch in batches:
+            sizes, prints = [], []
             for text in utf8(batch):
-                tokens = ngrams(text, words, hashes)
+                tokens = ngrams(text, likeness.words, hashes)
+                sizes.append(len(tokens))
+                prints.append(xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None)
                 for order in range(ORDERS):
                     np.add.at(counts[order], counters(tokens, order), 1)
+            yield rows(batch.column(ROW_ID), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()))
         parts = counts.reshape(-1, PART)
-        yield pa.record_batch({"part": pa.array(range(len(parts)), pa.int32()), "counts": [p.tobytes() for p in parts]})
+        yield rows(part=pa.array(range(len(parts)), pa.int32()), counts=pa.array([p.tobytes() for p in parts], pa.binary()))
+
+    def rows(*found: pa.Array, **counted: pa.Array) -> pa.RecordBatch:
+        size = len((*found, *counted.values())[0])
+        columns = dict(zip(schema.names, found)) | counted
+        return pa.record_batch([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
+    key = documents.schema["doc_id"].dataType
+    schema = pa.schema([
+        (ROW_ID, pa.int64()), ("doc_id", to_arrow_type(key)), ("n_shingles", pa.int64()), ("fingerprint", pa.binary()),
+        ("part", pa.int32()), ("counts", pa.binary())])
+    return map_batches(
+        numbered(documents), [ROW_ID, "doc_id", "text"], run,
+        f"{ROW_ID} long, doc_id {key.simpleString()}, n_shingles long, fingerprint binary, part int, counts binary")
+
 
+def rarity(counted: DataFrame) -> np.ndarray:
+    """For each order and counter, how common its tokens are, from 0 to 255."""
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist())
+        total = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in table.column("counts").to_pylist())
         level = np.minimum(255, 4 * np.log2(1 + total)).astype(np.uint8)
         return pa.table({"part": table.column("part").slice(0, 1), "levels": [level.tobytes()]})
 
-    levels = (map_batches(texts, ["text"], count, "part int, counts binary")
-              .groupBy("part").applyInArrow(add, "part int, levels binary").collect())
+    levels = counted.groupBy("part").applyInArrow(add, "part int, levels binary").collect()
     whole = b"".join(bytes(r.levels) for r in sorted(levels, key=lambda r: r.part)) or bytes(ORDERS * COUNTERS)
     return np.frombuffer(whole, np.uint8).reshape(ORDERS, COUNTERS)
 
@@ -116,27 +137,25 @@ def beginning(tokens: np.ndarray, order: int, levels: np.ndarray, percent: int)
     return tokens[key <= np.partition(key, size - 1)[size - 1]]
 
 
-def signatures(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per row, the size and fingerprint of its set and the set's beginnings by each order."""
-    levels = documents.sparkSession.sparkContext.broadcast(rarity(documents, likeness.words))
+def beginnings(documents: DataFrame, wanted: DataFrame, levels: np.ndarray, likeness: Likeness) -> DataFrame:
+    """The sizes of the sets of the `wanted` rows, and their beginnings by each order.
+
+    A few other rows may come along; they do no harm, as they are compared like the rest.
+    """
+    shipped = documents.sparkSession.sparkContext.broadcast((levels, marks(wanted)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
+        hashes, (levels, marked) = Hashes(), shipped.value
         for batch in batches:
-            sets = [ngrams(t, likeness.words, hashes) for t in utf8(batch)]
-            begin = [[beginning(s, o, levels.value, likeness.percent).view(np.int64) if len(s) else [] for s in sets] for o in range(ORDERS)]
+            batch = batch.filter(pa.array(marked[batch.column(ROW_ID).to_numpy() % MARKS]))
+            found = [(row, s) for row, t in zip(batch.column(ROW_ID).to_pylist(), utf8(batch)) if len(s := ngrams(t, likeness.words, hashes))]
+            begin = [[beginning(s, o, levels, likeness.percent).view(np.int64) for _, s in found] for o in range(ORDERS)]
             yield pa.record_batch({
-                ROW_ID: batch.column(ROW_ID), "doc_id": batch.column("doc_id"),
-                "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "fingerprint": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                **{f"begin_{o}": pa.array(begin[o], pa.list_(pa.int64())) for o in range(ORDERS)},
-            })
+                "node": pa.array([row for row, _ in found], pa.int64()), "n_shingles": pa.array([len(s) for _, s in found], pa.int64()),
+                **{f"begin_{o}": pa.array(begin[o], pa.list_(pa.int64())) for o in range(ORDERS)}})
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
     begins = ", ".join(f"begin_{o} array<long>" for o in range(ORDERS))
-    return map_batches(
-        numbered(documents), [ROW_ID, "doc_id", "text"], run,
-        f"{ROW_ID} long, doc_id {kind}, n_shingles long, fingerprint binary, {begins}")
+    return map_batches(numbered(documents), [ROW_ID, "text"], run, f"node long, n_shingles long, {begins}")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -148,15 +167,16 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness:
         close &= F.arrays_overlap(f"{c}_a", f"{c}_b")
     candidates = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b", "n_a", "n_b"))
 
+    shipped = documents.sparkSession.sparkContext.broadcast(marks(candidates.select(F.explode(F.array("a", "b")))))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Hashes()
         for batch in batches:
+            batch = batch.filter(pa.array(shipped.value[batch.column(ROW_ID).to_numpy() % MARKS]))
             found = [ngrams(t, likeness.words, hashes).view(np.int64) for t in utf8(batch)]
             yield pa.record_batch({"node": batch.column(ROW_ID), "tokens": pa.array(found, pa.list_(pa.int64()))})
 
-    needed = candidates.select(F.explode(F.array("a", "b")).alias("needed")).distinct()
-    texts = numbered(documents).select(ROW_ID, "text").join(needed, F.col(ROW_ID) == F.col("needed"), "left_semi")
-    whole = stored(map_batches(texts, [ROW_ID, "text"], run, "node long, tokens array<long>"))
+    whole = stored(map_batches(numbered(documents), [ROW_ID, "text"], run, "node long, tokens array<long>"))
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return (candidates.join(whole.toDF("a", "tokens_a"), "a").join(whole.toDF("b", "tokens_b"), "b")
             .withColumn("common", common)
@@ -191,15 +211,16 @@ def linked_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> Data
     an empty set and are groups of their own. Rows without a `doc_id` take
     part and come last in their group. Other columns are ignored.
     """
-    listed = stored(signatures(documents, likeness))
+    read = stored(fingerprints(documents, likeness))
+    listed = read.where("part is null").drop("part", "counts")
     equal = stored(listed.where("n_shingles > 0").groupBy("fingerprint").agg(F.min(ROW_ID).alias("node")))
-    sets = stored(listed.join(equal.select("node"), F.col(ROW_ID) == F.col("node"))
-                  .select("node", "n_shingles", *[f"begin_{o}" for o in range(ORDERS)]))
+    sets = stored(beginnings(documents, equal.select("node"), rarity(read.where("part is not null")), likeness))
 
     tokens = sets.select("node", F.explode("begin_0").alias("token"))
-    heads = tokens.groupBy("token").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last").select("token", "head")
-    shared = stored(tokens.join(heads, "token"))
-    first = stored(verified(shared.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, documents, likeness))
+    heads = tokens.groupBy("token").agg(F.min("node").alias("head"))
+    later = stored(tokens.join(heads, "token").where("node <> head"))
+    shared = later.union(later.select("token", F.col("head").alias("node"), "head").distinct())
+    first = stored(verified(later.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, documents, likeness))
     second = verified(still_apart(shared, components(first)), sets, documents, likeness)
     roots = components(first.union(second))
 
