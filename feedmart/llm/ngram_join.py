@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -160,13 +162,18 @@ def beginnings(documents: DataFrame, wanted: DataFrame, levels: np.ndarray, like
 
 def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs `a`, `b` whose whole sets are alike."""
+    # Sizes rule out most pairs before any set is fetched.
+    size = lambda x: sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"))
+    near = pairs.join(size("a"), "a").join(size("b"), "b").where(
+        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * likeness.percent)
     others = [f"begin_{o}" for o in range(1, ORDERS)]
-    side = lambda x: sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), *[F.col(c).alias(f"{c}_{x}") for c in others])
-    close = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * likeness.percent
-    for c in others:
-        close &= F.arrays_overlap(f"{c}_a", f"{c}_b")
-    candidates = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(close).select("a", "b", "n_a", "n_b"))
-
+    begins = lambda x: sets.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in others])
+    # Beginnings tell how many tokens the sets can have in common at most: all after them,
+    # and of the beginnings only what is in both.
+    enough = reduce(and_, [
+        (F.size(F.array_intersect(f"{c}_a", f"{c}_b")) + F.greatest(*[F.col(f"n_{x}") - F.size(f"{c}_{x}") for x in "ab"]))
+        * (100 + likeness.percent) >= (F.col("n_a") + F.col("n_b")) * likeness.percent for c in others])
+    candidates = stored(near.join(begins("a"), "a").join(begins("b"), "b").where(enough).select("a", "b", "n_a", "n_b"))
     shipped = documents.sparkSession.sparkContext.broadcast(marks(candidates.select(F.explode(F.array("a", "b")))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
