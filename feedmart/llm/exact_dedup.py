@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import ROW_ID, map_batches, numbered, stored, without
+from feedmart.llm.common import MARKS, ROW_ID, map_batches, marks, numbered, stored, without
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -85,10 +85,11 @@ def told_apart(documents: DataFrame, listed: DataFrame, chunking: Chunking) -> D
     """
     shared = listed.groupBy("recipe").agg(F.count("*").alias("n")).where("n > 1").select("recipe")
     again = listed.join(shared, "recipe", "left_semi").select(F.col(ROW_ID).alias("again"))
-    texts = numbered(documents).join(again, F.col(ROW_ID) == F.col("again"), "left_semi")
+    shipped = documents.sparkSession.sparkContext.broadcast(marks(again))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(shipped.value[batch.column(ROW_ID).to_numpy() % MARKS]))
             for row, text in zip(batch.column(ROW_ID).to_pylist(), batch.column("text").to_pylist()):
                 found = chunks(normalised(text), chunking)
                 yield pa.record_batch({
@@ -96,7 +97,7 @@ def told_apart(documents: DataFrame, listed: DataFrame, chunking: Chunking) -> D
                     "name": pa.array([name(c, chunking) for c in found], pa.binary()), "content": pa.array(found, pa.binary()),
                 })
 
-    pieces = map_batches(texts, [ROW_ID, "text"], run, f"{ROW_ID} long, place long, name binary, content binary")
+    pieces = map_batches(numbered(documents), [ROW_ID, "text"], run, f"{ROW_ID} long, place long, name binary, content binary")
     # A name is verified when its least and greatest content are the same.
     several = stored(pieces.groupBy("name").agg(F.min("content").alias("least"), F.max("content").alias("greatest"))
                      .where("least <> greatest").select("name"))

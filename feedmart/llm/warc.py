@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from feedmart.llm.common import map_batches
 
 END = "\r\n\r\n"
+VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 GZIP_MAGIC = b"\x1f\x8b\x08"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_ARCHIVE = 2000
@@ -83,9 +84,11 @@ class Found:
 def parse(data: bytes, start: int) -> Found:
     """The record that begins at `start`; its `error` says which check failed."""
     head = data.find(b"\r\n\r\n", start)
-    version = re.compile(rb"WARC/\d\.\d\r\n").match(data, start)
+    version = VERSION.match(data, start)
     if not version or head < 0:
         return Found(start, start, error="no version line" if not version else "headers without end")
+    if VERSION.search(data, version.end(), head):
+        return Found(start, start, error="another record within the headers")
     lines = data[version.end():head].decode("utf-8", "replace").split("\r\n")
     headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     length = headers.get("content-length", "")
