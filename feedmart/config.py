@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 import tempfile
 import uuid
@@ -52,10 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     A cluster names its shared folder in ``spark.checkpoint.dir`` (or sets
     it with ``setCheckpointDir``); jobs write there. Only when that setting is absent (a local session) is a
-    fresh folder under the system temp directory taken and registered.
+    fresh folder under the system temp directory taken and registered. On a
+    cluster a missing setting is an error, as executors would write to their own disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="feedmart-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -67,6 +71,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether the folder exists and holds a data file; any other trouble is raised."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(folder):
+        return False
+    start = len(system.makeQualified(folder).toString())
+    files = system.listFiles(folder, True)
+    while files.hasNext():
+        if not re.search(r"/[_.][^/=]*(/|$)", files.next().getPath().toString()[start:]):
+            return True
+    return False
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of an input table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -15,11 +15,27 @@ from pyspark.sql import functions as F
 _WIDE_DECIMAL = "decimal(38,18)"
 
 
+_NUMBER = r"^\s*[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\s*$"
+
+
+def _has_no_fraction(text: Column) -> Column:
+    """Whether the digits and the exponent leave nothing after the decimal point.
+
+    A decimal keeps 18 places, so a smaller fraction would go unseen in it.
+    """
+    part = lambda i: F.regexp_extract(text, _NUMBER, i)
+    digits = F.concat(part(1), part(2))
+    significant = F.regexp_replace(digits, "0+$", "")
+    places = F.length(part(2)) - (F.length(digits) - F.length(significant))
+    exponent = F.coalesce(part(3).try_cast("int"), F.lit(0))
+    return (significant == "") | (places <= exponent)
+
+
 def is_whole_number(text: Column) -> Column:
     """True when the text denotes a whole number that fits in a bigint."""
     d = text.try_cast(_WIDE_DECIMAL)
     return (
-        d.isNotNull() & (d == F.floor(d))
+        d.isNotNull() & (d == F.floor(d)) & _has_no_fraction(text)
         & (d >= F.lit(-9223372036854775808).cast(_WIDE_DECIMAL))
         & (d <= F.lit(9223372036854775807).cast(_WIDE_DECIMAL))
     )

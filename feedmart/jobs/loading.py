@@ -51,10 +51,8 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_append_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each loading file exactly once; returns the record of appended files."""
     p = _load_paths(spark)
-    lines = read_landing_lines(spark, data_dir)
     return landing_streams.append_files_once(
-        spark, stream_source_path(data_dir, "landing_lines"), lines.schema,
-        p["appends"], p["record"], p["checkpoint"])
+        spark, read_landing_lines(spark, data_dir), p["appends"], p["record"])
 
 
 def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:

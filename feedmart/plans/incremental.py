@@ -28,6 +28,7 @@ from datetime import datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.config import holds_data
 from feedmart.operators.latest import latest_per_key
 from feedmart.plans import gold, silver, staging
 from feedmart.schemas import FACT_COLUMNS, POSTS_CLEAN_COLUMNS
@@ -37,14 +38,6 @@ BUCKET_PARTITION = "community_bucket"
 FACT_BUCKETS = 16
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(column).parquet(path))
@@ -180,7 +173,7 @@ def refresh_fact(spark: SparkSession, tables: IncrementalTables, communities: li
 
 
 def _done_batches(spark: SparkSession, tables: IncrementalTables) -> set:
-    if not table_exists(spark, tables.progress):
+    if not holds_data(spark, tables.progress):
         return set()
     return {r[0] for r in spark.read.parquet(tables.progress).select("batch").collect()}
 
@@ -207,8 +200,8 @@ def run_daily_batches(spark: SparkSession, bronze: DataFrame, tables: Incrementa
     """
     obs = staging.observations(bronze)
     done = _done_batches(spark, tables)
-    posts_exist = table_exists(spark, tables.posts)
-    fact_exists = table_exists(spark, tables.fact)
+    posts_exist = holds_data(spark, tables.posts)
+    fact_exists = holds_data(spark, tables.fact)
     for day in ingest_days(bronze):
         tag = day.isoformat()
         if tag in done:

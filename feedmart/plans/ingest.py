@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.config import DEFAULT_LISTING_LIMIT, DEFAULT_SOURCE
+from feedmart.config import DEFAULT_LISTING_LIMIT, DEFAULT_SOURCE, holds_data
 from feedmart.schemas import ENVELOPE_COLUMNS
 from feedmart.sources import bronze as bronze_table
 from feedmart.sources import listing_api, ndjson
@@ -114,16 +114,18 @@ def daily_ingest(spark: SparkSession, replies: DataFrame, paths: IngestPaths,
     landed = read_landed(spark, paths.landing)
     bronze_table.append(paths.bronze, landed.select(*ENVELOPE_COLUMNS))
 
-    audit = load_audit(spark, resolved, paths)
+    audit = load_audit(spark, resolved, envelopes, paths)
     return landed, audit
 
 
-def load_audit(spark: SparkSession, resolved: DataFrame, paths: IngestPaths) -> DataFrame:
+def load_audit(spark: SparkSession, resolved: DataFrame, envelopes: DataFrame, paths: IngestPaths) -> DataFrame:
     """Per batch: rows built, NDJSON lines written, rows now in bronze (0 when aborted)."""
     batches = resolved.select("batch_id").distinct()
     landed = read_landed(spark, paths.landing)
-    built = landed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_built"))
-    lines = (spark.read.text(paths.landing).where(F.length("value") > 0)
+    built = envelopes.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_built"))
+    written = (spark.read.text(paths.landing) if holds_data(spark, paths.landing)
+               else spark.createDataFrame([], "value string, batch_id bigint"))
+    lines = (written.where(F.length("value") > 0)
              .groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines_written")))
     # Joining on the partition column too lets Spark prune bronze to the
     # ingest days of this load (dynamic partition pruning).

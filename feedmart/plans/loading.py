@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.config import holds_data
 from feedmart.functions.casts import is_boolean_text, is_whole_number
 from feedmart.functions.json import child_field, children_array, json_scalar_text
 from feedmart.schemas import ENVELOPE_COLUMNS
@@ -39,10 +40,9 @@ def write_load(rows: DataFrame, appends_path: str, load_id: str) -> None:
 
 def read_appends(spark: SparkSession, appends_path: str) -> DataFrame | None:
     """Every appended envelope row, or None before the first append."""
-    try:
-        return spark.read.parquet(appends_path).select(*ENVELOPE_COLUMNS)
-    except Exception:  # the folder does not exist yet
+    if not holds_data(spark, appends_path):
         return None
+    return spark.read.parquet(appends_path).select(*ENVELOPE_COLUMNS)
 
 
 def bronze_with_appends(spark: SparkSession, base: DataFrame, appends_path: str) -> DataFrame:
@@ -67,7 +67,7 @@ def load_files(spark: SparkSession, lines: DataFrame, appends_path: str, load_id
     """
     verdicts = materialize(spark, landing.file_load(lines), staging_path)
     write_load(landing.file_rows(verdicts), appends_path, load_id)
-    return landing.file_report(verdicts)
+    return landing.file_report(lines, verdicts)
 
 
 def quarantine_lines(spark: SparkSession, lines: DataFrame, appends_path: str, load_id: str,

@@ -25,6 +25,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.config import holds_data
 from feedmart.config import SITE_ORIGIN
 from feedmart.plans import checks, gold, silver, staging
 
@@ -82,11 +83,10 @@ class Warehouse:
 
     def published(self) -> DataFrame:
         """The latest published version of each table."""
-        try:
-            log = self.spark.read.parquet(self._log_path())
-        except Exception:  # no table published yet
+        if not holds_data(self.spark, self._log_path()):
             return self.spark.createDataFrame(
                 [], "table_name string, version string, path string, published_at timestamp")
+        log = self.spark.read.parquet(self._log_path())
         return log.groupBy("table_name").agg(
             F.max_by(F.struct("version", "path", "published_at"), "published_at").alias("v")
         ).select("table_name", "v.version", "v.path", "v.published_at")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedmart.schemas import ENVELOPE_COLUMNS
+from feedmart.schemas import ENVELOPE, ENVELOPE_COLUMNS
 
 PARTITION_COLUMN = "ingest_date"
 
@@ -25,8 +26,8 @@ def append(bronze_path: str, envelopes: DataFrame) -> int:
 
 
 def read(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The bronze table with its `ingest_date` partition column."""
-    return spark.read.parquet(bronze_path)
+    """The bronze table with its `ingest_date` partition column, empty before the first rows."""
+    return spark.read.schema(T.StructType([*ENVELOPE.fields, T.StructField(PARTITION_COLUMN, T.DateType())])).parquet(bronze_path)
 
 
 def rewrite_partitioned(envelopes: DataFrame, bronze_path: str) -> None:

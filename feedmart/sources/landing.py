@@ -2,40 +2,27 @@
 
 A line is good when it is exactly one JSON object (surrounding white space
 allowed, a byte-order mark not) and its `ingested_at`, when checked, is
-ISO 8601 text with an offset. Field extraction runs on the JVM over the
-parsed variant; only the strict syntax test uses Python, as an
-Arrow-batched pandas UDF, because Spark's JSON parser accepts trailing
-text after the first value.
+ISO 8601 text with an offset. Spark's JSON parser accepts text after the
+first value, so a line is parsed again as the item of an array and of an
+object, where nothing can follow it.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedmart.functions.json import json_scalar_text
 
 _ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
-_JSON_SPACE = " \t\r\n"
-
-
-def _one_object(text: str | None) -> bool:
-    if text is None:
-        return False
-    try:
-        return isinstance(json.loads(text.strip(_JSON_SPACE)), dict)
-    except ValueError:
-        return False
 
 
-@F.pandas_udf(T.BooleanType())
-def is_single_json_object(lines: pd.Series) -> pd.Series:
-    """True when the text is exactly one JSON object (strict, no trailing text)."""
-    return lines.map(_one_object).astype(bool)
+def is_single_json_object(line: Column) -> Column:
+    """True when the text is exactly one JSON object, without text after it."""
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))), "$", "array<variant>")
+    value = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
+    return F.coalesce(
+        (F.size(items) == 1) & F.schema_of_variant(F.get(items, F.lit(0))).startswith("OBJECT") & value.isNotNull(), F.lit(False))
 
 
 def is_blank(line: Column) -> Column:
@@ -103,10 +90,10 @@ def file_load(lines: DataFrame) -> DataFrame:
     return p.select("file_name", "line_no", "bad", "file_loads", *envelope_from_doc())
 
 
-def file_report(verdicts: DataFrame) -> DataFrame:
-    """Per file: lines, bad_lines, loaded, loaded_rows."""
-    report = verdicts.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if("bad").alias("bad_lines"))
+def file_report(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per file: lines, bad_lines, loaded, loaded_rows. A file of blank lines loads 0 rows."""
+    report = lines.select("file_name").distinct().join(verdicts, "file_name", "left").groupBy("file_name").agg(
+        F.count("line_no").alias("lines"), F.count_if("bad").alias("bad_lines"))
     return report.select(
         "file_name", "lines", "bad_lines", (F.col("bad_lines") == 0).alias("loaded"),
         F.when(F.col("bad_lines") == 0, F.col("lines")).otherwise(0).alias("loaded_rows"))
@@ -173,10 +160,11 @@ w AS (
 """
 
 NDJSON_FILE_LOAD_SQL = "WITH " + LANDED_LINES_CTE + """
-SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE bad) AS bad_lines,
+SELECT file_name, count(line_no) AS lines, count(*) FILTER (WHERE bad) AS bad_lines,
        count(*) FILTER (WHERE bad) = 0 AS loaded,
-       CASE WHEN count(*) FILTER (WHERE bad) = 0 THEN count(*) ELSE 0 END AS loaded_rows
-FROM (SELECT *, NOT is_json OR (at_present AND NOT at_ok) AS bad FROM w)
+       CASE WHEN count(*) FILTER (WHERE bad) = 0 THEN count(line_no) ELSE 0 END AS loaded_rows
+FROM (SELECT DISTINCT file_name FROM landing_lines)
+LEFT JOIN (SELECT *, NOT is_json OR (at_present AND NOT at_ok) AS bad FROM w) USING (file_name)
 GROUP BY file_name
 """
 

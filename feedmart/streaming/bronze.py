@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.config import holds_data
 from feedmart.functions.json import children_array, listing_variant
 from feedmart.plans import incremental, staging
 from feedmart.streaming.runner import file_stream, run_available
@@ -39,10 +40,10 @@ def _merge_handler(spark: SparkSession, tables: incremental.IncrementalTables,
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"stream-{batch_id}"
         touched = incremental.merge_posts(spark, tables, staging.observations(batch), tag,
-                                          incremental.table_exists(spark, tables.posts))
+                                          holds_data(spark, tables.posts))
         if with_fact:
             incremental.refresh_fact(spark, tables, touched, tag,
-                                     incremental.table_exists(spark, tables.fact))
+                                     holds_data(spark, tables.fact))
     return handle
 
 

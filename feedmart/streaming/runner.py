@@ -7,9 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files under `path` (a folder or glob) read as a stream."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+# Input of one micro-batch, at least one file.
+BYTES_PER_BATCH = 10 * 2**30
+
+
+def file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet files under `path` (a folder or glob) read as a stream, in batches of bounded size."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
             .parquet(path))
 
 

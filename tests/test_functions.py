@@ -42,7 +42,7 @@ def test_whole_number_extremes(spark):
     assert r.n == 9223372036854775807
 
 
-@pytest.mark.parametrize("raw", ["1.5", "true", '"abc"', "9223372036854775808"])
+@pytest.mark.parametrize("raw", ["1.5", '"1e-30"', '"5.0000000000000000000001"', "true", '"abc"', "9223372036854775808"])
 def test_whole_number_rejects(spark, raw):
     df = _field(spark, '{"x":' + raw + "}").select(whole_number(F.col("t"), "x").alias("n"))
     with pytest.raises(PySparkException):

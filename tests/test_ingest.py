@@ -86,6 +86,13 @@ def test_daily_ingest_lands_once(spark, tmp_path):
     assert len(glob.glob(os.path.join(paths.landing, "batch_id=10", "*.json"))) == 1
 
 
+def test_ingest_with_failed_batches_only(spark, tmp_path):
+    paths = ingest.IngestPaths(str(tmp_path / "fetched"), str(tmp_path / "landing"), str(tmp_path / "bronze"))
+    landed, audit = ingest.daily_ingest(spark, _replies(spark).where("batch_id = 11"), paths, partitions=2)
+    assert landed.count() == 0
+    assert [tuple(r) for r in audit.collect()] == [(11, 0, 0, 0)]
+
+
 def test_invalid_body_fails(spark):
     rows = [(1, 10, "c", 1, 200, "<html>oops</html>", T0)]
     resolved = listing_api.replay(spark.createDataFrame(rows, REPLIES_SCHEMA), 1)

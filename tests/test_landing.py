@@ -30,6 +30,7 @@ LINES = [
     ("g.ndjson", 1, "  \t "),
     ("h.ndjson", 1, line(run_id="r9", ingested_at="2024-03-01T10:00:00.5Z")),
     ("h.ndjson", 2, "[1, 2]"),
+    ("i.ndjson", 1, '{"a":' * 100_000),                         # nested without end
 ]
 
 
@@ -40,11 +41,12 @@ def _lines(spark):
 def test_file_verdicts(spark):
     v = landing.file_load(_lines(spark))
     rep = {r.file_name: (r.lines, r.bad_lines, r.loaded, r.loaded_rows)
-           for r in landing.file_report(v).collect()}
+           for r in landing.file_report(_lines(spark), v).collect()}
     assert rep == {"a.ndjson": (2, 0, True, 2), "b.ndjson": (2, 1, False, 0),
                    "c.ndjson": (1, 1, False, 0), "d.ndjson": (1, 1, False, 0),
                    "e.ndjson": (1, 1, False, 0), "f.ndjson": (2, 0, True, 2),
-                   "h.ndjson": (2, 1, False, 0)}
+                   "g.ndjson": (0, 0, True, 0), "h.ndjson": (2, 1, False, 0),
+                   "i.ndjson": (1, 1, False, 0)}
     rows = {r.run_id: r for r in landing.file_rows(v).collect()}
     assert set(rows) == {"r1", "r2", "r8", None}
     assert rows["r1"].ingested_at is not None and rows["r8"].ingested_at is None
@@ -64,7 +66,8 @@ def test_quarantine_reasons(spark):
     assert q[("h.ndjson", 1)] == ("loaded", None)
     assert q[("h.ndjson", 2)] == ("quarantined", "not_json")
     assert ("a.ndjson", 3) not in q and ("g.ndjson", 1) not in q
-    assert len(q) == 11  # 14 lines, one repeated, two blank
+    assert q[("i.ndjson", 1)] == ("quarantined", "not_json")
+    assert len(q) == 12  # 15 lines, one repeated, two blank
 
 
 def test_typed_cast_failures(spark):

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 import compare
 from feedmart.plans import gold, incremental, silver, staging
-from feedmart.sources.tables import read_bronze, read_landing_lines
+from feedmart.sources.tables import read_bronze
 from feedmart.streaming import bronze as bronze_streams
 from feedmart.streaming import landing as landing_streams
+from feedmart.streaming import runner
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,8 @@ def _tables(root):
                                          f"{root}/progress")
 
 
-def test_stream_clean_posts_and_fact(spark, bronze_parts, tmp_path):
+def test_stream_clean_posts_and_fact(spark, bronze_parts, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BYTES_PER_BATCH", 200_000)      # several batches
     folder, schema, base = bronze_parts
     tables = _tables(tmp_path)
     ck = str(tmp_path / "ck")
@@ -79,26 +81,25 @@ def test_hourly_counts(spark, bronze_parts, tmp_path):
     assert compare.spark_rows(got) == compare.spark_rows(want)
 
 
-def test_append_files_exactly_once(spark, data_root, tmp_path):
-    d = os.path.join(data_root, "sf0.1")
-    lines = read_landing_lines(spark, d)
-    folder = tmp_path / "lines"
-    lines.coalesce(1).write.parquet(str(folder / "one"))
-    lines.limit(40).coalesce(1).write.parquet(str(folder / "two"))   # files delivered again
-    src = str(folder / "*")
-    ap, rec, ck = str(tmp_path / "ap"), str(tmp_path / "rec"), str(tmp_path / "ck")
-    record = landing_streams.append_files_once(spark, src, lines.schema, ap, rec, ck)
-    first = compare.spark_rows(spark.read.parquet(ap).drop("load", "ingest_date"))
-    from feedmart.sources import landing
-    verdicts = landing.file_load(lines)
-    want = compare.spark_rows(landing.file_rows(verdicts).drop("file_name", "line_no"))
-    assert first == want
-    assert sorted(r.file_name for r in record.collect()) == sorted(
-        r.file_name for r in landing.file_report(verdicts).where("loaded").collect())
-    # Crash before the last commit, then restart: the batch is redone in place.
-    _forget_last_commit(ck)
-    landing_streams.append_files_once(spark, src, lines.schema, ap, rec, ck)
-    assert compare.spark_rows(spark.read.parquet(ap).drop("load", "ingest_date")) == want
-    # A second complete run appends nothing.
-    landing_streams.append_files_once(spark, src, lines.schema, ap, rec, ck)
-    assert compare.spark_rows(spark.read.parquet(ap).drop("load", "ingest_date")) == want
+def test_append_files_exactly_once(spark, tmp_path, monkeypatch):
+    # Lines made up for the test; one file is deliberately corrupted.
+    good = '{"run_id":"r","ingested_at":"2024-03-01T10:00:00Z","source":"s","community":"c","params":{},"raw_response":{}}'
+    schema = "file_name string, line_no bigint, line string"
+    first = spark.createDataFrame([("f", 1, good), ("g", 1, good)], schema)
+    rest = spark.createDataFrame([("f", 2, good), ("g", 2, "cut off {")], schema)
+    lines = first.union(rest)                                   # both files lie in two parts
+    appends, record = str(tmp_path / "appends"), str(tmp_path / "record")
+    count = lambda: spark.read.parquet(appends).count()
+    run = lambda rows: {r.file_name: r.rows_appended for r in landing_streams.append_files_once(spark, rows, appends, record).collect()}
+    # A stop after the files were taken, before they were written.
+    write, stop = landing_streams.write_load, RuntimeError("stopped")
+    def fail(*_):
+        raise stop
+    monkeypatch.setattr(landing_streams, "write_load", fail)
+    with pytest.raises(RuntimeError):
+        run(lines)
+    monkeypatch.setattr(landing_streams, "write_load", write)
+    assert run(lines) == {"f": 2} and count() == 2
+    assert run(lines) == {"f": 2} and count() == 2
+    later = lines.union(spark.createDataFrame([("h", 1, good)], schema))
+    assert run(later) == {"f": 2, "h": 1} and count() == 3
