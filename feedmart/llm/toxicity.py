@@ -189,6 +189,12 @@ def train(fired: np.ndarray, labels: np.ndarray, steps: int = 25, penalty: float
     return w
 
 
+def drawn_rows(rows: DataFrame, key: str, most: int, seed: int) -> DataFrame:
+    """About `most` rows at most, drawn by a hash of `key`; no task gives more than its share."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(2**32)) < int(share * 2**32)).limit(2 * most)
+
+
 def scored(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """`doc_id` and `score` (0 to 1, higher: more likely toxic) of every document.
 
@@ -198,13 +204,13 @@ def scored(documents: DataFrame, labels: DataFrame, training: Training = Trainin
     labels of both classes, every text gets the same score. Each row gives a
     row, repeated ones too.
     """
-    known = (labels.select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("long").alias("toxic")).dropna()
-             .orderBy(F.xxhash64(F.lit(training.seed), "labelled"), "labelled").limit(training.labelled_rows))
+    known = drawn_rows(labels.select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("long").alias("toxic")).dropna(),
+                       "labelled", training.labelled_rows, training.seed)
     sample = stored(documents.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select("text", "toxic"))
     voters, start = learn_voters(sample, training)
     cast = stored(votes(documents, voters))
     rates, weights = label_model(cast, start, training.rounds)
-    drawn = cast.orderBy(F.xxhash64(F.lit(training.seed), ROW_ID)).limit(training.training_rows).select("votes").collect()
+    drawn = drawn_rows(cast, ROW_ID, training.training_rows, training.seed).select("votes").collect()
     fired = matrix([bytes(r.votes) for r in drawn], len(voters))
     model = train(fired, posterior(fired, rates, weights))
 

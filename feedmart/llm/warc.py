@@ -65,8 +65,8 @@ def records(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write the pages to a new folder of uncompressed archives of bounded length."""
-    records(pages).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    """Write the pages to a new folder of compressed archives of bounded length."""
+    records(pages).write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
 
 
 @dataclass(frozen=True)
@@ -125,32 +125,35 @@ def salvage(data: bytes) -> Iterator[Found]:
         yield Found(gap.start, len(data), error=gap.error)
 
 
-def member(data: bytes, start: int) -> tuple[bytes, int] | str:
-    """Content and end of the gzip member that begins at `start`, or what is wrong with it."""
+def member(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """Content and end of the gzip member that begins at `start`, and what is wrong with it.
+
+    A damaged member gives what comes before the damage.
+    """
     reader, content, at = zlib.decompressobj(wbits=31), [], start
     try:
         while at < len(data) and not reader.eof:
             content.append(reader.decompress(data[at:at + 65536]))
             at += 65536
     except zlib.error:
-        return "member can't be decompressed"
-    return (b"".join(content), min(at, len(data)) - len(reader.unused_data)) if reader.eof else "member without end"
+        return b"".join(content), start, "member can't be decompressed"
+    return b"".join(content), min(at, len(data)) - len(reader.unused_data), None if reader.eof else "member without end"
 
 
 def salvage_members(data: bytes) -> Iterator[Found]:
     """As `salvage`, for an archive of gzip members; places are those of the members."""
     at, gap = 0, None
     while at < len(data):
-        read = member(data, at)
-        if isinstance(read, str):
-            gap = gap or Found(at, at, error=read)
+        content, end, error = member(data, at)
+        if error:
+            yield from (Found(at, at, f.headers, f.http, f.payload) for f in salvage(content) if f.headers)
+            gap = gap or Found(at, at, error=error)
             following = data.find(GZIP_MAGIC, at + 1)
             at = following if following > 0 else len(data)
             continue
         if gap:
             yield Found(gap.start, at, error=gap.error)
             gap = None
-        content, end = read
         for f in salvage(content):
             yield Found(at, end, f.headers, f.http, f.payload, f.error)
         at = end
