@@ -8,34 +8,38 @@ passages out of the compared beginnings. What remains is verified on the
 whole sets, so the result is exact.
 
 Equal sets are joined first and stand for one. Sets that share a token are
-then compared with the first of them only, which settles large groups of near
-copies without forming their pairs. Only sets that are still in different
-groups are compared with each other.
+then compared with the most typical of them only, and next with a few more,
+which settles large groups of near copies without forming their pairs. Only
+sets that are still in different groups are compared with each other.
+
+Before any text is read again, a pair must pass its sketches: one bit for each
+bucket of hashes, telling whether the set has an odd number of tokens there.
+Each bit that differs stands for a token that only one of the sets has.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from feedmart.llm.common import MARKS, ROW_ID, map_batches, marks, numbered, stored, utf8, without
 from feedmart.llm.components import components
 
-# Counters of token frequencies for each order. Tokens that share a counter
-# share a place in the order; the result doesn't depend on it.
-COUNTERS = 2**18
+# Counters of token frequencies. Tokens that share a counter count as equally
+# rare; the result doesn't depend on it.
+COUNTERS = 2**22
 # Counters are summed in parts of this size.
-PART = 2**14
-ORDERS = 2
+PART = 2**16
+# Members of a group that others with the same token are compared with before all members are.
+HEADS = 8
 REMEMBERED_WORDS = 500_000
 # Odd multipliers that give each order, and each place in an n-gram, its own hash.
 ORDER_KEYS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -82,29 +86,46 @@ def places(tokens: np.ndarray, order: int) -> np.ndarray:
     return tokens * np.uint64(ORDER_KEYS[order])
 
 
-def counters(tokens: np.ndarray, order: int) -> np.ndarray:
-    return (places(tokens, order) >> np.uint64(20)) % np.uint64(COUNTERS)
+def counters(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(20)) % np.uint64(COUNTERS)
+
+
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """Whether each bucket of hashes holds an odd number of tokens, as bits; there is about a bucket for each token."""
+    buckets = max(64, 1 << (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
+def least_difference(a: Column, b: Column) -> Column:
+    """How many tokens only one of two sets has, at least, by their sketches.
+
+    A sketch of twice the size is folded first; sketches of more different sizes tell nothing.
+    """
+    size = F.least(F.size(a), F.size(b))
+    fold = lambda s: F.zip_with(F.slice(s, 1, size), F.slice(s, size + 1, size), lambda x, y: x.bitwiseXOR(F.coalesce(y, F.lit(0))))
+    odd = F.zip_with(fold(a), fold(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.when(F.greatest(F.size(a), F.size(b)) <= 2 * size, F.aggregate(odd, F.lit(0), lambda total, n: total + n)).otherwise(0)
 
 
 def fingerprints(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """The size and fingerprint of each row's set, and rows with `counts` of tokens by counter.
 
-    Every text counts. A task adds up its counters and sends them in parts, so
-    their size doesn't depend on the corpus.
+    Every text counts. A task adds up its counters and sends them compressed and in
+    parts, so their size doesn't depend on the corpus.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = Hashes(), np.zeros((ORDERS, COUNTERS), np.uint32)
+        hashes, counts = Hashes(), np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             sizes, prints = [], []
             for text in utf8(batch):
                 tokens = ngrams(text, likeness.words, hashes)
                 sizes.append(len(tokens))
                 prints.append(xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None)
-                for order in range(ORDERS):
-                    np.add.at(counts[order], counters(tokens, order), 1)
+                np.add.at(counts, counters(tokens), 1)
             yield rows(batch.column(ROW_ID), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()))
         parts = counts.reshape(-1, PART)
-        yield rows(part=pa.array(range(len(parts)), pa.int32()), counts=pa.array([p.tobytes() for p in parts], pa.binary()))
+        yield rows(part=pa.array(range(len(parts)), pa.int32()), counts=pa.array([zlib.compress(p.tobytes(), 1) for p in parts], pa.binary()))
 
     def rows(*found: pa.Array, **counted: pa.Array) -> pa.RecordBatch:
         size = len((*found, *counted.values())[0])
@@ -121,59 +142,68 @@ def fingerprints(documents: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def rarity(counted: DataFrame) -> np.ndarray:
-    """For each order and counter, how common its tokens are, from 0 to 255."""
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in table.column("counts").to_pylist())
+    """For each counter, how common its tokens are, from 0 to 255."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PART, np.int64)
+        for batch in batches:
+            for counts in batch.column("counts"):
+                total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint32)
+            part = batch.column("part").slice(0, 1)
         level = np.minimum(255, 4 * np.log2(1 + total)).astype(np.uint8)
-        return pa.table({"part": table.column("part").slice(0, 1), "levels": [level.tobytes()]})
-
-    levels = counted.groupBy("part").applyInArrow(add, "part int, levels binary").collect()
-    whole = b"".join(bytes(r.levels) for r in sorted(levels, key=lambda r: r.part)) or bytes(ORDERS * COUNTERS)
-    return np.frombuffer(whole, np.uint8).reshape(ORDERS, COUNTERS)
-
+        yield pa.record_batch({"part": part, "levels": pa.array([level.tobytes()], pa.binary())})
 
-def beginning(tokens: np.ndarray, order: int, levels: np.ndarray, percent: int) -> np.ndarray:
-    """The first tokens by an order, one of which any alike set must have among its own first."""
-    size = len(tokens) - -(-len(tokens) * percent // 100) + 1
-    key = levels[order][counters(tokens, order)].astype(np.uint64) << np.uint64(56) | places(tokens, order) >> np.uint64(8)
-    return tokens[key <= np.partition(key, size - 1)[size - 1]]
+    levels = counted.select("part", "counts").groupBy("part").applyInArrow(add, "part int, levels binary").collect()
+    whole = b"".join(bytes(r.levels) for r in sorted(levels, key=lambda r: r.part)) or bytes(COUNTERS)
+    return np.frombuffer(whole, np.uint8)
 
 
 def beginnings(documents: DataFrame, wanted: DataFrame, levels: np.ndarray, likeness: Likeness) -> DataFrame:
-    """The sizes of the sets of the `wanted` rows, and their beginnings by each order.
+    """What the sets of the `wanted` rows are compared by.
 
+    `begin_0` and `begin_1` are the first tokens by each order, one of which any alike set
+    must have among its own first; `typical` rises with how common they are.
     A few other rows may come along; they do no harm, as they are compared like the rest.
     """
     shipped = documents.sparkSession.sparkContext.broadcast((levels, marks(wanted)))
 
+    def measures(tokens: np.ndarray) -> tuple:
+        size = len(tokens) - -(-len(tokens) * likeness.percent // 100) + 1
+        level = shipped.value[0][counters(tokens)].astype(np.uint64)
+        begin = []
+        for order in range(len(ORDER_KEYS)):
+            key = level << np.uint64(56) | places(tokens, order) >> np.uint64(8)
+            begin.append(key <= np.partition(key, size - 1)[size - 1])
+        # Half of each hash is enough for the second order: chance matches only let more pairs through.
+        return (len(tokens), int(level[begin[0]].mean() * 1000), sketch(tokens),
+                tokens[begin[0]].view(np.int64), tokens[begin[1]].astype(np.uint32).view(np.int32))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, (levels, marked) = Hashes(), shipped.value
+        hashes, marked = Hashes(), shipped.value[1]
         for batch in batches:
             batch = batch.filter(pa.array(marked[batch.column(ROW_ID).to_numpy() % MARKS]))
-            found = [(row, s) for row, t in zip(batch.column(ROW_ID).to_pylist(), utf8(batch)) if len(s := ngrams(t, likeness.words, hashes))]
-            begin = [[beginning(s, o, levels, likeness.percent).view(np.int64) for _, s in found] for o in range(ORDERS)]
-            yield pa.record_batch({
-                "node": pa.array([row for row, _ in found], pa.int64()), "n_shingles": pa.array([len(s) for _, s in found], pa.int64()),
-                **{f"begin_{o}": pa.array(begin[o], pa.list_(pa.int64())) for o in range(ORDERS)}})
+            found = [(row, *measures(s)) for row, t in zip(batch.column(ROW_ID).to_pylist(), utf8(batch)) if len(s := ngrams(t, likeness.words, hashes))]
+            yield pa.record_batch([pa.array([f[i] for f in found], field.type) for i, field in enumerate(schema)], schema=schema)
+
+    schema = pa.schema([
+        ("node", pa.int64()), ("n", pa.int64()), ("typical", pa.int64()), ("sketch", pa.list_(pa.int64())),
+        ("begin_0", pa.list_(pa.int64())), ("begin_1", pa.list_(pa.int32()))])
+    return map_batches(numbered(documents), [ROW_ID, "text"], run,
+                       "node long, n long, typical long, sketch array<long>, begin_0 array<long>, begin_1 array<int>")
 
-    begins = ", ".join(f"begin_{o} array<long>" for o in range(ORDERS))
-    return map_batches(numbered(documents), [ROW_ID, "text"], run, f"node long, n_shingles long, {begins}")
+
+def sizes_fit(a: str, b: str, likeness: Likeness) -> Column:
+    """Whether sets of these sizes can be alike."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * likeness.percent
 
 
 def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs `a`, `b` whose whole sets are alike."""
-    # Sizes rule out most pairs before any set is fetched.
-    size = lambda x: sets.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"))
-    near = pairs.join(size("a"), "a").join(size("b"), "b").where(
-        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * likeness.percent)
-    others = [f"begin_{o}" for o in range(1, ORDERS)]
-    begins = lambda x: sets.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in others])
-    # Beginnings tell how many tokens the sets can have in common at most: all after them,
-    # and of the beginnings only what is in both.
-    enough = reduce(and_, [
-        (F.size(F.array_intersect(f"{c}_a", f"{c}_b")) + F.greatest(*[F.col(f"n_{x}") - F.size(f"{c}_{x}") for x in "ab"]))
-        * (100 + likeness.percent) >= (F.col("n_a") + F.col("n_b")) * likeness.percent for c in others])
-    candidates = stored(near.join(begins("a"), "a").join(begins("b"), "b").where(enough).select("a", "b", "n_a", "n_b"))
+    of = lambda x, *columns: sets.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns])
+    near = pairs.join(of("a", "n", "sketch"), "a").join(of("b", "n", "sketch"), "b").where(
+        least_difference(F.col("sketch_a"), F.col("sketch_b")) * (100 + likeness.percent)
+        <= (F.col("n_a") + F.col("n_b")) * (100 - likeness.percent)).select("a", "b", "n_a", "n_b")
+    candidates = stored(near.join(of("a", "begin_1"), "a").join(of("b", "begin_1"), "b")
+                        .where(F.arrays_overlap("begin_1_a", "begin_1_b")).select("a", "b", "n_a", "n_b"))
     shipped = documents.sparkSession.sparkContext.broadcast(marks(candidates.select(F.explode(F.array("a", "b")))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,20 +221,33 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness:
             .select("a", "b"))
 
 
-def still_apart(tokens: DataFrame, joined: DataFrame) -> DataFrame:
+def grouped(tokens: DataFrame, joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets outside the largest group of each token, and all sets, with their groups so far."""
+    members = stored(tokens.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    sizes = members.groupBy("token", "root").agg(F.count("*").alias("size"))
+    largest = (sizes.groupBy("token").agg(F.max_by("root", "size").alias("largest"), F.count("*").alias("n_groups"))
+               .where("n_groups > 1").select("token", "largest"))
+    members = members.join(largest, "token")
+    few = members.where("root <> largest").select("token", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
+    return few, members
+
+
+def with_typical(tokens: DataFrame, joined: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs of a set outside the largest group of a token with a few typical members of that group."""
+    few, members = grouped(tokens, joined)
+    heads = (members.where("root = largest").groupBy("token", F.pmod(F.xxhash64("node"), F.lit(HEADS)).alias("slot"))
+             .agg(F.max(F.struct("typical", "node", "n")).alias("head")).select("token", F.col("head.node").alias("b"), F.col("head.n").alias("n_b")))
+    return few.join(heads, "token").where(sizes_fit("n_a", "n_b", likeness)).select("a", "b").distinct()
+
+
+def still_apart(tokens: DataFrame, joined: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs with a common token whose nodes are in different groups so far.
 
     For each token, the largest group is compared with the others, never with itself.
     """
-    grouped = stored(tokens.join(joined, "node", "left").select(
-        "token", "head", "node", F.coalesce("root", "node").alias("root")))
-    sizes = grouped.groupBy("token", "root").agg(F.count("*").alias("n"))
-    largest = (sizes.groupBy("token").agg(F.max_by("root", "n").alias("largest"), F.count("*").alias("n_groups"))
-               .where("n_groups > 1").select("token", "largest"))
-    members = grouped.join(largest, "token")
-    few = members.where("root <> largest").select("token", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    few, members = grouped(tokens, joined)
     # Everything was compared with the head of its token before.
-    return (few.join(members, "token").where("root <> root_a and a <> head and node <> head")
+    return (few.join(members, "token").where(sizes_fit("n_a", "n", likeness) & F.expr("root <> root_a and a <> head and node <> head"))
             .where("root = largest or a < node").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
 
 
@@ -223,13 +266,15 @@ def linked_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> Data
     equal = stored(listed.where("n_shingles > 0").groupBy("fingerprint").agg(F.min(ROW_ID).alias("node")))
     sets = stored(beginnings(documents, equal.select("node"), rarity(read.where("part is not null")), likeness))
 
-    tokens = sets.select("node", F.explode("begin_0").alias("token"))
-    heads = tokens.groupBy("token").agg(F.min("node").alias("head"))
-    later = stored(tokens.join(heads, "token").where("node <> head"))
-    shared = later.union(later.select("token", F.col("head").alias("node"), "head").distinct())
-    first = stored(verified(later.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, documents, likeness))
-    second = verified(still_apart(shared, components(first)), sets, documents, likeness)
-    roots = components(first.union(second))
+    tokens = sets.select("node", "n", "typical", F.explode("begin_0").alias("token"))
+    heads = (tokens.groupBy("token").agg(F.max(F.struct("typical", "node", "n")).alias("head"), F.count("*").alias("n_sets"))
+             .where("n_sets > 1").select("token", F.col("head.node").alias("head"), F.col("head.n").alias("n_head")))
+    shared = stored(tokens.join(heads, "token"))
+    with_head = shared.where(F.expr("node <> head") & sizes_fit("n", "n_head", likeness))
+    links = stored(verified(with_head.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, documents, likeness))
+    for pairs in (with_typical, still_apart):
+        links = stored(links.union(verified(pairs(shared, components(links), likeness), sets, documents, likeness)))
+    roots = components(links)
 
     placed = (listed.join(equal, "fingerprint", "left").join(roots, "node", "left")
               .withColumn("group", F.coalesce("root", "node", ROW_ID))
