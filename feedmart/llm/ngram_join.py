@@ -19,9 +19,11 @@ Each bit that differs stands for a token that only one of the sets has.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +42,17 @@ COUNTERS = 2**22
 PART = 2**16
 # Members of a group that others with the same token are compared with before all members are.
 HEADS = 8
-REMEMBERED_WORDS = 500_000
+# Texts are hashed in pieces of this many bytes, or up to the next white space.
+PIECE = 2**20
+WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+IS_SPACE = np.array([bool(WHITE_SPACE.match(bytes([b]))) for b in range(256)])
+# `lower` changes A to Z only.
+BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
 # Odd multipliers that give each order, and each place in an n-gram, its own hash.
 ORDER_KEYS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 PLACE_KEY = 0x165667B19E3779F9
+# The odd multiplier that gives each byte of a word its own hash.
+BYTE_KEY = 0xD6E8FEB86659FD93
 
 
 @dataclass(frozen=True)
@@ -54,31 +63,54 @@ class Likeness:
     percent: int = 80
 
 
-class Hashes(dict):
-    """Hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def ngrams(text: bytes, words: int, hashes: Hashes) -> np.ndarray:
+def pieces(text: bytes) -> Iterator[bytes]:
+    """A text cut at white space into pieces of about `PIECE` bytes; no word is cut."""
+    start = 0
+    while start < len(text):
+        found = WHITE_SPACE.search(text, start + PIECE)
+        end = found.start() if found else len(text)
+        yield text[start:end]
+        start = end
+
+
+@lru_cache(maxsize=2)
+def powers(size: int, inverse: bool) -> np.ndarray:
+    """The powers of `BYTE_KEY`, or of its inverse, modulo 2**64."""
+    base = pow(BYTE_KEY, -1, 2**64) if inverse else BYTE_KEY
+    return np.cumprod(np.full(size, base, np.uint64))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash for each word, from running sums over the bytes: equal words have equal hashes wherever they stand."""
+    found = []
+    for piece in pieces(text):
+        codes = np.frombuffer(piece, np.uint8)
+        inside = np.zeros(len(codes) + 2, bool)
+        inside[1:-1] = ~IS_SPACE[codes]
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        size = max(PIECE, 1 << len(codes).bit_length())
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(BYTE_HASHES[codes] * powers(size, False)[:len(codes)], out=sums[1:])
+        found.append((sums[ends] - sums[starts]) * powers(size, True)[starts])
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
+
+
+def ngrams(text: bytes, words: int) -> np.ndarray:
     """The distinct n-grams of a text as sorted hashes.
 
     Case doesn't count for A to Z. A text with fewer words is one n-gram.
     """
-    found = text.lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
-    size = min(words, len(found))
-    total = np.full(len(found) - size + 1, size, np.uint64)
+    h = word_hashes(text)
+    if not len(h):
+        return h
+    size = min(words, len(h))
+    total = np.full(len(h) - size + 1, size, np.uint64)
     for i in range(size):
-        total = (total ^ h[i : len(found) - size + 1 + i]) * np.uint64(PLACE_KEY)
+        total = (total ^ h[i : len(h) - size + 1 + i]) * np.uint64(PLACE_KEY)
         total ^= total >> np.uint64(29)
-    return np.unique(total)
+    total.sort()
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def places(tokens: np.ndarray, order: int) -> np.ndarray:
@@ -87,7 +119,7 @@ def places(tokens: np.ndarray, order: int) -> np.ndarray:
 
 
 def counters(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(20)) % np.uint64(COUNTERS)
+    return (tokens >> np.uint64(20) & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
 def sketch(tokens: np.ndarray) -> np.ndarray:
@@ -115,14 +147,14 @@ def fingerprints(documents: DataFrame, likeness: Likeness) -> DataFrame:
     parts, so their size doesn't depend on the corpus.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = Hashes(), np.zeros(COUNTERS, np.uint32)
+        counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             sizes, prints = [], []
             for text in utf8(batch):
-                tokens = ngrams(text, likeness.words, hashes)
+                tokens = ngrams(text, likeness.words)
                 sizes.append(len(tokens))
                 prints.append(xxhash.xxh3_128_digest(tokens.tobytes()) if len(tokens) else None)
-                np.add.at(counts, counters(tokens), 1)
+                np.add.at(counts, counters(tokens), np.uint32(1))
             yield rows(batch.column(ROW_ID), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()))
         parts = counts.reshape(-1, PART)
         yield rows(part=pa.array(range(len(parts)), pa.int32()), counts=pa.array([zlib.compress(p.tobytes(), 1) for p in parts], pa.binary()))
@@ -178,10 +210,10 @@ def beginnings(documents: DataFrame, wanted: DataFrame, levels: np.ndarray, like
                 tokens[begin[0]].view(np.int64), tokens[begin[1]].astype(np.uint32).view(np.int32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, marked = Hashes(), shipped.value[1]
+        marked = shipped.value[1]
         for batch in batches:
             batch = batch.filter(pa.array(marked[batch.column(ROW_ID).to_numpy() % MARKS]))
-            found = [(row, *measures(s)) for row, t in zip(batch.column(ROW_ID).to_pylist(), utf8(batch)) if len(s := ngrams(t, likeness.words, hashes))]
+            found = [(row, *measures(s)) for row, t in zip(batch.column(ROW_ID).to_pylist(), utf8(batch)) if len(s := ngrams(t, likeness.words))]
             yield pa.record_batch([pa.array([f[i] for f in found], field.type) for i, field in enumerate(schema)], schema=schema)
 
     schema = pa.schema([
@@ -207,10 +239,9 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness:
     shipped = documents.sparkSession.sparkContext.broadcast(marks(candidates.select(F.explode(F.array("a", "b")))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Hashes()
         for batch in batches:
             batch = batch.filter(pa.array(shipped.value[batch.column(ROW_ID).to_numpy() % MARKS]))
-            found = [ngrams(t, likeness.words, hashes).view(np.int64) for t in utf8(batch)]
+            found = [ngrams(t, likeness.words).view(np.int64) for t in utf8(batch)]
             yield pa.record_batch({"node": batch.column(ROW_ID), "tokens": pa.array(found, pa.list_(pa.int64()))})
 
     whole = stored(map_batches(numbered(documents), [ROW_ID, "text"], run, "node long, tokens array<long>"))
