@@ -119,9 +119,21 @@ def _merge(spark: SparkSession, tables: IncrementalTables, best: DataFrame, tag:
     (merged.observe(touched, F.collect_set(changed).alias("c"),
                     F.count_if((F.col("_kind") > 0) & F.col("community").isNull()).alias("n"))
            .where(F.col("_kind") < 2).drop("_kind").write.mode("overwrite").parquet(staged))
-    names = list(touched.get["c"]) + ([None] if touched.get["n"] else [])
-    _overwrite_partitions(spark.read.parquet(staged), tables.posts, DAY_PARTITION)
-    return sorted(set(names), key=lambda c: (c is None, c or ""))
+    names = set(touched.get["c"]) | ({None} if touched.get["n"] else set())
+    # Once the posts are rewritten, the communities that posts have left can no
+    # longer be told, so they are recorded first, for a restart before the fact is refreshed.
+    record = f"{tables.staging}/touched-{tag}"
+    if holds_data(spark, record):
+        names |= {r.community for r in spark.read.parquet(record).collect()}
+    spark.createDataFrame([(c,) for c in names], "community string").write.mode("append").parquet(record)
+    merged = spark.read.parquet(staged)
+    _overwrite_partitions(merged, tables.posts, DAY_PARTITION)
+    filled = {r[0] for r in merged.select(DAY_PARTITION).distinct().collect()}
+    for day in days - filled:
+        # An overwrite leaves partitions without new rows as they are.
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        merged.drop(DAY_PARTITION).limit(0).write.mode("overwrite").parquet(f"{tables.posts}/{DAY_PARTITION}={name}")
+    return sorted(names, key=lambda c: (c is None, c or ""))
 
 
 def _with_null(names, df: DataFrame) -> list[str | None]:
