@@ -244,7 +244,7 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness:
             found = [ngrams(t, likeness.words).view(np.int64) for t in utf8(batch)]
             yield pa.record_batch({"node": batch.column(ROW_ID), "tokens": pa.array(found, pa.list_(pa.int64()))})
 
-    whole = stored(map_batches(numbered(documents), [ROW_ID, "text"], run, "node long, tokens array<long>"))
+    whole = map_batches(numbered(documents), [ROW_ID, "text"], run, "node long, tokens array<long>")
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return (candidates.join(whole.toDF("a", "tokens_a"), "a").join(whole.toDF("b", "tokens_b"), "b")
             .withColumn("common", common)
