@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from feedmart.config import shared_dir, ship_code
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 ROW_ID = "row_id"
+LEAF_PARTS = "spark.sql.leafNodeDefaultParallelism"
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -29,13 +30,25 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def fix_splits(spark: SparkSession) -> None:
+    """Let the session split stored tables into the same parts at every read.
+
+    Spark aims at one part for each core that is registered at that moment,
+    unless the session names a number. The first call names the present one.
+    """
+    if not spark.conf.get(LEAF_PARTS, None):
+        spark.conf.set(LEAF_PARTS, str(spark.sparkContext.defaultParallelism))
+
+
 def numbered(documents: DataFrame) -> DataFrame:
     """`documents` with a `row_id` for each row, whatever its columns hold.
 
     The number is the row's place in the stored table, so that two reads of
     the table give a row the same number; repeated rows and rows without a
-    `doc_id` stay apart. An input column named `row_id` is replaced.
+    `doc_id` stay apart. An input column named `row_id` is replaced. Reads
+    agree when executors come or go between them, as splits are fixed first.
     """
+    fix_splits(documents.sparkSession)
     return documents.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
@@ -77,7 +90,7 @@ def running_totals(rows: DataFrame, groups: Sequence[str], by: Sequence[str], va
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """`documents` without the rows whose `row_id` is in `dropped`; columns stay as they are."""
-    rows = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias(ROW_ID))
+    rows = numbered(documents.select(F.struct("*").alias("document")))
     gone = dropped.select(F.col(ROW_ID).alias("gone"))
     return rows.join(gone, F.col(ROW_ID) == F.col("gone"), "left_anti").select("document.*")
 

@@ -114,7 +114,7 @@ def cleaned(documents: DataFrame, percent: int = 90) -> DataFrame:
     A text of repeated lines only becomes empty; a missing one stays missing.
     """
     removed = by_document(documents, repeated_lines(documents, percent)).where("size(removed) > 0").select(F.col(ROW_ID).alias("of_row"), F.col("removed"))
-    rows = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias(ROW_ID))
+    rows = numbered(documents.select(F.struct("*").alias("document")))
     kept = F.filter(F.split("document.text", "\n"), lambda line, i: ~F.array_contains("removed", i))
     text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(F.array_join(kept, "\n"))
     return (rows.join(removed, F.col(ROW_ID) == F.col("of_row"), "left")

@@ -175,6 +175,6 @@ def mixed(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """
     dealt = deal(documents, mixture).where(F.col("shard").isNotNull()).select(
         F.col(ROW_ID).alias("taken_row"), F.col("shard").alias("to_shard"), F.col("place").alias("to_place"))
-    rows = documents.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias(ROW_ID))
+    rows = numbered(documents.select(F.struct("*").alias("document")))
     return (rows.join(dealt, F.col(ROW_ID) == F.col("taken_row"))
             .repartition("to_shard").sortWithinPartitions("to_shard", "to_place").select("document.*"))
