@@ -154,11 +154,13 @@ class TextEncoder:
 
     def split(self, text: str) -> list[str]:
         """The words of a text, lower-cased."""
-        if self.rare.search(text):
+        # Some letters below the bound, such as a dotted capital I, have a lower case above it.
+        lowered = unicodedata.normalize("NFC", text).lower()
+        if self.rare.search(text) or self.rare.search(lowered):
             self.library = self.library or Tokenizer.from_str(self.definition)
             pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
             return [piece.translate(self.bytes).encode("latin-1").decode() for piece, _ in pieces]
-        return self.words.findall(unicodedata.normalize("NFC", text).lower())
+        return self.words.findall(lowered)
 
     @staticmethod
     def pack(*ids: int) -> bytes:
