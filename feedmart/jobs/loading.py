@@ -22,6 +22,7 @@ def _load_paths(spark: SparkSession) -> dict[str, str]:
     configure(spark)
     root = scratch_path(spark, "load")
     return {"appends": f"{root}/bronze_appends", "quarantine": f"{root}/quarantine",
+            "post_quarantine": f"{root}/post_quarantine",
             "staging": f"{root}/staging", "record": f"{root}/record",
             "checkpoint": f"{root}/checkpoint"}
 
@@ -74,12 +75,14 @@ def typed_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append backfilled landed lines to bronze, rebuild the models, return the fact.
 
-    Lines that fail validation, or hold a post whose fields break the typing
-    rules, are quarantined instead of appended.
+    Lines that fail validation are quarantined instead of appended. Posts in
+    bronze whose fields break the typing rules are written to a quarantine
+    table of their own and left out of the models.
     """
     p = _load_paths(spark)
-    loading.backfill_lines(spark, read_landing_lines(spark, data_dir), p["appends"],
-                           "backfill", p["quarantine"], p["staging"])
+    loading.quarantine_lines(spark, read_landing_lines(spark, data_dir), p["appends"],
+                             "backfill", p["quarantine"], p["staging"])
     bronze = loading.bronze_with_appends(spark, read_bronze(spark, data_dir), p["appends"])
-    _, models = publish.build_models(spark, bronze, warehouse(spark))
+    loading.quarantine_posts(bronze, p["post_quarantine"], "backfill")
+    _, models = publish.build_models(spark, bronze, warehouse(spark), leave_out_failing=True)
     return models["fct_daily_activity"]

@@ -12,12 +12,12 @@ Exactly-once and continuous loading, built on these helpers, live in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.config import holds_data
-from feedmart.functions.casts import is_boolean_text, is_whole_number
 from feedmart.functions.json import child_field, children_array, json_scalar_text
+from feedmart.plans.staging import TYPED_FIELDS, breaks_rule, child_scalars
 from feedmart.schemas import ENVELOPE_COLUMNS
 from feedmart.sources import landing, ndjson
 
@@ -84,53 +84,36 @@ def quarantine_lines(spark: SparkSession, lines: DataFrame, appends_path: str, l
     return q.select("file_name", "line_no", "status", "reason")
 
 
-def backfill_lines(spark: SparkSession, lines: DataFrame, appends_path: str, load_id: str,
-                   quarantine_path: str, staging_path: str) -> DataFrame:
-    """Load older landed lines for a backfill; returns the per-line status.
-
-    As in the line-by-line load, with one more reason: a line holding a post
-    whose typed fields break the staging rules is quarantined as
-    'bad_post_field', so one bad value cannot fail the rebuild of history.
-    """
-    parsed = materialize(spark, landing.parsed_lines(lines), f"{staging_path}-parsed")
-    q = landing.quarantine(lines, parsed)
-    bad = typed_cast_failures(lines, parsed).select("file_name", "line_no").distinct() \
-        .withColumn("_bad", F.lit(True))
-    q = q.join(bad, ["file_name", "line_no"], "left").select(
-        *[c for c in q.columns if c not in ("status", "reason")],
-        F.when(F.col("reason").isNull() & F.col("_bad").isNotNull(), "quarantined")
-         .otherwise(F.col("status")).alias("status"),
-        F.when(F.col("reason").isNull() & F.col("_bad").isNotNull(), "bad_post_field")
-         .otherwise(F.col("reason")).alias("reason"))
-    q = materialize(spark, q, staging_path)
-    write_load(q.where(F.col("status") == "loaded"), appends_path, load_id)
-    (q.where(F.col("status") == "quarantined")
-      .select("file_name", "line_no", F.col("line").alias("raw_line"), "reason")
-      .write.mode("overwrite").parquet(f"{quarantine_path}/{LOAD_COLUMN}={load_id}"))
-    return q.select("file_name", "line_no", "status", "reason")
+def quarantine_posts(bronze: DataFrame, quarantine_path: str, load_id: str) -> None:
+    """Write the posts of bronze that a rebuild leaves out, each with its first failing field."""
+    scalars = child_scalars(bronze, keep=["run_id", "ingested_at", "community"])
+    field, raw = first_failure({f: F.col(f) for f in TYPED_FIELDS})
+    (scalars.select("run_id", "ingested_at", "community", "child_index", F.col("id").alias("post_id"),
+                    field.alias("field"), raw.alias("raw_value"))
+     .where(F.col("field").isNotNull())
+     .write.mode("overwrite").parquet(f"{quarantine_path}/{LOAD_COLUMN}={load_id}"))
 
 
-# Order in which typed fields are checked, and the rule each must pass.
-TYPED_FIELDS = ["score", "num_comments", "is_self", "created_utc"]
+def first_failure(values: dict[str, Column]) -> tuple[Column, Column]:
+    """Name and text of the first typed field that breaks its rule, else NULL."""
+    checks = [(f, F.when(breaks_rule(f, values[f]), F.lit(True))) for f in TYPED_FIELDS]
+    return (F.coalesce(*[F.when(bad, F.lit(f)) for f, bad in checks]),
+            F.coalesce(*[F.when(bad, values[f]) for f, bad in checks]))
 
 
-def typed_cast_failures(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+def typed_cast_failures(lines: DataFrame) -> DataFrame:
     """Children of landed lines whose typed fields break the rules, instead of failing.
 
     One row per failing child: the first of score, num_comments, is_self,
     created_utc whose non-null value is not a whole number (or not
     true/false for is_self), with that value as text.
     """
-    p = (parsed if parsed is not None else landing.parsed_lines(lines)).where("is_json")
+    p = landing.parsed_lines(lines).where("is_json")
     resp = F.variant_get("doc", "$.raw_response", "variant")
     kids = p.select("file_name", "line_no",
                     F.posexplode(children_array(resp)).alias("child_index", "child"))
     vals = {f: json_scalar_text(child_field(F.col("child"), f)) for f in TYPED_FIELDS}
-    checks = [(f, F.when(vals[f].isNotNull() & ~(is_boolean_text(vals[f]) if f == "is_self"
-                                                 else is_whole_number(vals[f])), F.lit(True)))
-              for f in TYPED_FIELDS]
-    field = F.coalesce(*[F.when(bad, F.lit(f)) for f, bad in checks])
-    raw = F.coalesce(*[F.when(bad, vals[f]) for f, bad in checks])
+    field, raw = first_failure(vals)
     return kids.select(
         "file_name", "line_no", F.col("child_index").cast("int"),
         json_scalar_text(child_field(F.col("child"), "id")).alias("post_id"),

@@ -110,15 +110,17 @@ def build_gold(posts: DataFrame) -> dict[str, DataFrame]:
 
 
 def build_models(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
-                 origin: str = SITE_ORIGIN) -> tuple[DataFrame, dict[str, DataFrame]]:
+                 origin: str = SITE_ORIGIN, leave_out_failing: bool = False
+                 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Build staging, silver and gold from bronze; report each model's rows.
 
     Staging is a temporary view recomputed on read. The current-posts table
     is written first and read back, so the three gold tables share one
     stored input instead of recomputing the flatten and the window. Each
-    table replaces its previous version in the publish log.
+    table replaces its previous version in the publish log. Posts that break
+    the typing rules fail the job, or are left out with `leave_out_failing`.
     """
-    obs = staging.observations(bronze, origin)
+    obs = staging.observations(bronze, origin, leave_out_failing)
     stg = obs.drop("child_index")
     stg.createOrReplaceTempView("stg_posts")
     stg_rows = Observation("rows_stg_posts")

@@ -7,11 +7,11 @@ sliced out of each child; the reply text itself is never carried further.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.config import SITE_ORIGIN
-from feedmart.functions.casts import strict_boolean, whole_number
+from feedmart.functions.casts import is_boolean_text, is_whole_number, strict_boolean, whole_number
 from feedmart.functions.json import child_field, json_scalar_text
 from feedmart.functions.text import prefix_origin, trimmed_or_null
 from feedmart.operators.flatten import explode_children
@@ -50,6 +50,16 @@ def child_scalars(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame
     )
 
 
+# Order in which typed fields are checked, and the rule each must pass.
+TYPED_FIELDS = {"score": is_whole_number, "num_comments": is_whole_number,
+                "is_self": is_boolean_text, "created_utc": is_whole_number}
+
+
+def breaks_rule(field: str, text: Column) -> Column:
+    """True when a typed field has a value that `typed_fields` would fail on."""
+    return text.isNotNull() & ~TYPED_FIELDS[field](text)
+
+
 def typed_fields(scalars: DataFrame) -> DataFrame:
     """Adds typed score, num_comments, is_self and created_ts to `child_scalars`."""
     return scalars.withColumns({
@@ -60,13 +70,19 @@ def typed_fields(scalars: DataFrame) -> DataFrame:
     })
 
 
-def observations(bronze: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
+def observations(bronze: DataFrame, origin: str = SITE_ORIGIN,
+                 leave_out_failing: bool = False) -> DataFrame:
     """The staged posts plus `child_index`, the post's position in its listing.
 
     The position is a cheap, deterministic last tie-break when one envelope
-    lists the same post twice.
+    lists the same post twice. A post whose typed fields break the rules
+    fails the job, or is left out with `leave_out_failing`.
     """
-    t = typed_fields(child_scalars(bronze))
+    scalars = child_scalars(bronze)
+    if leave_out_failing:
+        for field in TYPED_FIELDS:
+            scalars = scalars.where(~breaks_rule(field, F.col(field)))
+    t = typed_fields(scalars)
     return t.select(
         "run_id", "ingested_at", "source", "child_index",
         F.lower("community").alias("community"),
