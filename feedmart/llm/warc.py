@@ -1,14 +1,15 @@
 """Write web pages to WARC archives and read archives back, damaged ones too.
 
-Archives are written by Spark's text writer, whose line separator is the one
-that WARC puts after each record, so they land whole on any file system that
-Spark can reach. The reader checks every record. Where a check fails, it
+Each record is compressed on its own, so that damage to one leaves the others
+readable. Archives are written by Spark's text writer, which takes any bytes
+as text, so they land whole on any file system that Spark can reach. The reader checks every record. Where a check fails, it
 looks for the next place at which a valid record (or compressed member)
 begins, goes on from there, and reports the bytes between as a gap.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm.common import map_batches
+from feedmart.llm.common import map_batches, utf8
 
 END = "\r\n\r\n"
 VERSION = re.compile(rb"WARC/\d\.\d\r\n")
@@ -64,9 +65,28 @@ def records(pages: DataFrame) -> DataFrame:
     ).alias("value"))
 
 
+def open_member(record: bytes) -> bytes:
+    """The gzip member of a record and its separator, without the zero byte at the end.
+
+    A member ends with the highest byte of its length, which is zero below
+    16 MiB. A longer one is followed by an empty member, which ends with zero too.
+    """
+    whole = gzip.compress(record + END.encode(), 6, mtime=0)
+    return (whole if whole[-1] == 0 else whole + gzip.compress(b"", mtime=0))[:-1]
+
+
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write the pages to a new folder of compressed archives of bounded length."""
-    records(pages).write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    """Write the pages to a new folder of archives of bounded length, a gzip member for each record.
+
+    The files are named `.txt`, as the text writer doesn't know that they are compressed.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"member": pa.array(map(open_member, utf8(batch, "value")), pa.binary())})
+
+    members = map_batches(records(pages), ["value"], run, "member binary").select(F.col("member").cast("string"))
+    # The line separator is the zero byte that each member lacks.
+    members.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
 
 
 @dataclass(frozen=True)
@@ -161,6 +181,11 @@ def salvage_members(data: bytes) -> Iterator[Found]:
         yield Found(gap.start, len(data), error=gap.error)
 
 
+def compressed(data: bytes) -> bool:
+    """Whether an archive is compressed; one with damaged first bytes still shows no version line."""
+    return data.startswith(GZIP_MAGIC) or not VERSION.search(data)
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record and gap of the archives in a folder.
 
@@ -174,7 +199,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for archive, content in zip(batch.column("path"), batch.column("content")):
                 data, rows, size = content.as_py(), [], 0
-                for f in salvage_members(data) if data.startswith(GZIP_MAGIC) else salvage(data):
+                for f in salvage_members(data) if compressed(data) else salvage(data):
                     rows.append(row(archive.as_py(), f))
                     size += len(f.payload)
                     if size > BATCH_BYTES:
