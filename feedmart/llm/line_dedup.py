@@ -58,6 +58,11 @@ def repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
     both. Earlier is what comes before in the table; `like` is the number of
     such an earlier line, itself repeated or not. Blank lines and missing
     texts have no words and never match.
+
+    The default is above the 80 percent that is usual for five-word shingles,
+    as an edited word changes up to five shingles but one word. It is still
+    the looser rule: with one word replaced, lines match from 19 words on,
+    and texts compared by shingles from about 45.
     """
     lines = numbered_lines(documents)
     levels = rarity(lines)
