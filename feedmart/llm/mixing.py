@@ -92,12 +92,13 @@ def deal(documents: DataFrame, mixture: Mixture, text: str = "text", source: str
     a source gives comes as near to its target as one document taken more or
     less allows. Rows
     with equal `doc_id` are mixed one by one. The same table and seed give
-    the same mix.
+    the same mix. An empty table gives no rows, and one with more than
+    `MAX_SOURCES` sources an error.
     """
     rows = stored(numbered(documents).select(
         ROW_ID, F.col("doc_id"), F.col(f"`{source}`").alias("source"),
         F.coalesce(F.regexp_count(f"`{text}`", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(mixture.seed), F.coalesce("doc_id", F.monotonically_increasing_id())).alias("shuffled"),
+        F.xxhash64(F.lit(mixture.seed), "doc_id", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())).alias("shuffled"),
     ))
     found = rows.groupBy("source").agg(F.sum("size").alias("words")).limit(MAX_SOURCES + 1).collect()
     if len(found) > MAX_SOURCES:
@@ -140,8 +141,8 @@ def deal(documents: DataFrame, mixture: Mixture, text: str = "text", source: str
     last_block = F.ceil(F.col("target") / mixture.block_words) - 1
     copies = (placed.join(F.broadcast(_corrections(placed, mixture.max_repeats)), F.col(ROW_ID) == F.col("corrected"), "left")
               .withColumn("copy", F.explode_outer(F.when(times > 0, F.sequence(F.lit(1), times.cast("int")))))
-              .withColumn("block", F.least(last_block, F.floor(
-                  ((F.col("copy") - 1) * F.col("source_size") + F.col("middle")) / mixture.block_words))))
+              .withColumn("block", F.when(F.col("copy").isNotNull(), F.least(last_block, F.floor(
+                  ((F.col("copy") - 1) * F.col("source_size") + F.col("middle")) / mixture.block_words)))))
     return copies.join(
         dealt_blocks, (F.col("source_no") == F.col("of_source")) & (F.col("block") == F.col("of_block")), "left",
     ).select(
@@ -163,9 +164,10 @@ def _corrections(placed: DataFrame, max_repeats: int) -> DataFrame:
 
 
 def taken_words(dealt: DataFrame) -> DataFrame:
-    """Per document, what a mix made by `deal` takes of it."""
+    """Per document, the words that a mix made by `deal` takes of it, and the shards that hold them."""
     return dealt.groupBy(ROW_ID, "doc_id", "source", "size", "source_size", "target").agg(
-        F.sum(F.when(F.col("shard").isNotNull(), F.col("size")).otherwise(0)).alias("taken"))
+        F.sum(F.when(F.col("shard").isNotNull(), F.col("size")).otherwise(0)).alias("taken"),
+        F.sort_array(F.collect_list("shard")).alias("shards"))
 
 
 def mixed(documents: DataFrame, mixture: Mixture) -> DataFrame:

@@ -25,7 +25,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of the sources takes."""
     dealt = mixing.deal(read(spark, data_dir, "documents"), MIXTURE)
-    return mixing.taken_words(dealt).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.taken_words(dealt).select("doc_id", "size", "source_size", "target", "taken", "shards")
 
 
 def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
