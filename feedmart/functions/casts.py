@@ -32,9 +32,12 @@ def _has_no_fraction(text: Column) -> Column:
 
 
 def is_whole_number(text: Column) -> Column:
-    """True when the text denotes a whole number that fits in a bigint."""
+    """True when the text denotes a whole number that fits in a bigint.
+
+    Plain digits, by far the most common spelling, are settled by one cast.
+    """
     d = text.try_cast(_WIDE_DECIMAL)
-    return (
+    return text.try_cast("bigint").isNotNull() | (
         d.isNotNull() & (d == F.floor(d)) & _has_no_fraction(text)
         & (d >= F.lit(-9223372036854775808).cast(_WIDE_DECIMAL))
         & (d <= F.lit(9223372036854775807).cast(_WIDE_DECIMAL))
@@ -46,10 +49,10 @@ def whole_number(text: Column, field: str) -> Column:
 
     A fraction, a non-number or an out-of-range value raises an error.
     """
-    d = text.try_cast(_WIDE_DECIMAL)
-    return (
+    return F.coalesce(
+        text.try_cast("bigint"),
         F.when(text.isNull(), F.lit(None).cast("bigint"))
-        .when(is_whole_number(text), d.cast("bigint"))
+        .when(is_whole_number(text), text.try_cast(_WIDE_DECIMAL).cast("bigint"))
         .otherwise(F.raise_error(F.concat(
             F.lit(f"{field} is not a whole number: "), text)).cast("bigint"))
     )
