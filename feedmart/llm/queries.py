@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.config import scratch_path, table_path
-from feedmart.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, quality, secrets, sharding, toxicity, warc
+from feedmart.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, quality, secrets, sharding, toxicity, warc, whitening
 
 # Weights of the sources in code point order, repeating.
 MIXTURE = mixing.Mixture(weights=(5, 2, 1))
 SHARDS = 8
+# Leading axes along which whitened vectors are given.
+COMPONENTS = 8
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +96,22 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of lines in each document that are like an earlier line of the corpus."""
     documents = read(spark, data_dir, "documents")
     return line_dedup.by_document(documents, line_dedup.repeated_lines(documents)).drop("row_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings along their leading axes, whitened, one row for each vector and axis.
+
+    Entries are taken as whole numbers of 1/1024. Vectors with missing or
+    infinite entries are left out.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    vectors = read(spark, data_dir, "embeddings").where(whitening.is_finite(F.col("embedding"))).select("vec_id", whole.alias("entries"))
+    found = whitening.fit(vectors, "entries")
+    error = whitening.identity_error(vectors, "entries", found, COMPONENTS)
+    sums = F.array(*map(F.lit, found.sums.tolist())).cast("array<long>")
+    deviation = F.aggregate(F.zip_with("entries", sums, lambda x, s: (x * found.n - s) * (x * found.n - s)), F.lit(0).cast("long"), lambda a, b: a + b)
+    shares = F.array(*map(F.lit, (found.variances / found.variances.sum()).tolist())).cast("array<double>")
+    return whitening.whitened(vectors, "entries", found, COMPONENTS).select(
+        "vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"),
+    ).select("vec_id", (F.col("place") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+             F.get(shares, "place").alias("explained"), F.lit(error).alias("identity_error"))
