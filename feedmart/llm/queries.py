@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.config import scratch_path, table_path
-from feedmart.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, quality, secrets, sharding, toxicity, warc, whitening
+from feedmart.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, quality, search, secrets, sharding, toxicity, warc, whitening
 
 # Weights of the sources in code point order, repeating.
 MIXTURE = mixing.Mixture(weights=(5, 2, 1))
@@ -98,6 +98,12 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.by_document(documents, line_dedup.repeated_lines(documents)).drop("row_id")
 
 
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), 50).select(
+        "item_id", "rank", "doc_id", "score")
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embeddings along their leading axes, whitened, one row for each vector and axis.
 
