@@ -96,8 +96,8 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def ngrams(text: bytes, words: int) -> np.ndarray:
-    """The distinct n-grams of a text as sorted hashes.
+def ngrams_in_order(text: bytes, words: int) -> np.ndarray:
+    """A hash for each n-gram of a text, one for each word it starts at.
 
     Case doesn't count for A to Z. A text with fewer words is one n-gram.
     """
@@ -109,8 +109,14 @@ def ngrams(text: bytes, words: int) -> np.ndarray:
     for i in range(size):
         total = (total ^ h[i : len(h) - size + 1 + i]) * np.uint64(PLACE_KEY)
         total ^= total >> np.uint64(29)
-    total.sort()
-    return total[np.append(True, total[1:] != total[:-1])]
+    return total
+
+
+def ngrams(text: bytes, words: int) -> np.ndarray:
+    """The distinct n-grams of a text as sorted hashes; see `ngrams_in_order`."""
+    found = ngrams_in_order(text, words)
+    found.sort()
+    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
 
 
 def places(tokens: np.ndarray, order: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.config import scratch_path, table_path
-from feedmart.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, quality, search, secrets, sharding, toxicity, warc, whitening
+from feedmart.llm import bpe, exact_dedup, line_dedup, mixing, ngram_join, passage_dedup, quality, search, secrets, sharding, toxicity, warc, whitening
 
 # Weights of the sources in code point order, repeating.
 MIXTURE = mixing.Mixture(weights=(5, 2, 1))
@@ -104,6 +104,12 @@ def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "item_id", "rank", "doc_id", "score")
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier ones hold already, and a digest of what stays."""
+    cleaned = passage_dedup.without_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embeddings along their leading axes, whitened, one row for each vector and axis.
 
