@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import sys
@@ -71,10 +72,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A path below the shared folder that every run of a job over the same inputs gets, so that it can go on."""
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(os.path.normpath(data_dir).encode()).hexdigest()[:12]}"
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds `path`, and the path as it takes it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether the folder exists and holds a data file; any other trouble is raised."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system, folder = file_system(spark, path)
     if not system.exists(folder):
         return False
     start = len(system.makeQualified(folder).toString())

@@ -3,69 +3,77 @@
 Instead of rebuilding from all of bronze, each new batch of observations
 is merged into the stored tables:
 
-* `posts_current` is partitioned by the UTC creation day. A batch rewrites
-  only the partitions that hold one of its posts (old or new version);
-  posts are mostly re-observed while young, so a daily batch touches the
-  newest partitions.
-* `fact` is partitioned by a hash bucket of the community. After a merge,
+* `posts` is kept in parts by the UTC creation day. A batch rewrites only the
+  parts that hold one of its posts (old or new version); posts are mostly
+  re-observed while young, so a daily batch touches the newest parts.
+* `fact` is kept in parts by a hash bucket of the community. After a merge,
   the communities touched by a changed post are recomputed from the
   current posts, trends included (a new post changes its own day and the
   later rows of its series); the other communities of their buckets are
   carried over unchanged.
 
-Both rewrites go through a staging folder, because Spark cannot overwrite a
-table it is reading in the same job; the overwrite is then limited to the
-touched partitions (dynamic partition overwrite). Replaying a batch gives
-the same result, so a batch interrupted by a crash is simply redone, and a
-progress record lets the job resume after the last completed batch.
+Both tables and the note that a batch is done change at once (see `parts`), so
+a stop at any point leaves them as they were before the batch, and the next run
+goes on with it. Merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.config import holds_data
+from feedmart.config import scratch_path
 from feedmart.operators.latest import latest_per_key
 from feedmart.plans import gold, silver, staging
-from feedmart.schemas import FACT_COLUMNS, POSTS_CLEAN_COLUMNS
+from feedmart.plans.parts import NO_VALUE, Part, PartedTables
+from feedmart.schemas import FACT, POSTS_CLEAN
 
-DAY_PARTITION = "created_date"
-BUCKET_PARTITION = "community_bucket"
 FACT_BUCKETS = 16
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(column).parquet(path))
+def day_of(created: Column) -> Column:
+    return F.coalesce(F.to_date(created).cast("string"), F.lit(NO_VALUE))
 
 
-def bucket_of(community) -> F.Column:
-    return F.pmod(F.xxhash64(community), F.lit(FACT_BUCKETS)).cast("int")
+def bucket_of(community: Column) -> Column:
+    return F.pmod(F.xxhash64(community), F.lit(FACT_BUCKETS)).cast("string")
 
 
 @dataclass
 class IncrementalTables:
-    """Folders of the maintained tables, their staging area and progress record."""
+    """The folder below which posts, fact and finished batches are kept."""
 
-    posts: str
-    fact: str
-    staging: str
-    progress: str
+    root: str
+
+    def parted(self, spark: SparkSession) -> PartedTables:
+        return PartedTables(spark, self.root)
 
     def read_posts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.posts).select(*POSTS_CLEAN_COLUMNS)
+        return self.parted(spark).read("posts", POSTS_CLEAN)
 
     def read_fact(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.fact).select(*FACT_COLUMNS)
+        return self.parted(spark).read("fact", FACT)
+
+
+def merge_batch(spark: SparkSession, tables: IncrementalTables, obs: DataFrame, with_fact: bool, batch: str | None = None) -> None:
+    """Merge a batch of observations into the posts and, if wanted, the fact.
+
+    `batch` is noted as done together with the new tables.
+    """
+    parted = tables.parted(spark)
+    now = parted.current()
+    changes, communities = _merged_posts(parted, now, obs)
+    if with_fact:
+        changes |= _refreshed_fact(parted, now | changes, communities)
+    parted.switch(changes | ({("done", batch): ""} if batch else {}))
 
 
-def merge_posts(spark: SparkSession, tables: IncrementalTables, obs: DataFrame,
-                tag: str, exists: bool = True) -> list[str | None]:
-    """Upsert a batch of observations by post_id; returns the touched communities.
+def _merged_posts(parted: PartedTables, now: Mapping[Part, str], obs: DataFrame) -> tuple[dict[Part, str | None], list[str | None]]:
+    """New parts of the posts after an upsert by post_id, and the communities it touches.
 
     A stored row is replaced only by a later `ingested_at`, or an equal one
     with a greater run_id. NULL post_ids form one key, as in the full build.
@@ -75,124 +83,51 @@ def merge_posts(spark: SparkSession, tables: IncrementalTables, obs: DataFrame,
     # The batch's own winners (a day's posts) feed several steps below. They
     # are stored once and read back, so the batch is parsed a single time and
     # later steps plan against a plain scan instead of the whole flatten.
-    path = f"{tables.staging}/batch-{tag}"
-    silver.posts_clean(obs).withColumn(DAY_PARTITION, F.to_date("created_ts")) \
-        .write.mode("overwrite").parquet(path)
-    return _merge(spark, tables, spark.read.parquet(path), tag, exists)
-
-
-def _merge(spark: SparkSession, tables: IncrementalTables, best: DataFrame, tag: str,
-           exists: bool) -> list[str | None]:
-    if not exists:
-        touched = Observation(f"touched-{tag}")
-        _overwrite_partitions(best.observe(touched, F.collect_set("community").alias("c")),
-                              tables.posts, DAY_PARTITION)
-        return _with_null(touched.get["c"], best)
-
+    spark = parted.spark
+    path = scratch_path(spark, "batch")
+    silver.posts_clean(obs).write.parquet(path)
+    best = spark.read.parquet(path)
     keys = best.select(F.col("post_id").alias("_k")).distinct()
-    current = spark.read.parquet(tables.posts)
     hit = F.col("post_id").eqNullSafe(F.col("_k"))
-    # Partitions to rewrite: those holding a stored version of a batch post
-    # (found from a scan of two narrow columns) and those the new versions
-    # fall in. Only these partitions are then read in full.
-    stored_days = current.select("post_id", DAY_PARTITION).join(keys, hit, "left_semi")
-    days = {r[0] for r in stored_days.select(DAY_PARTITION).unionByName(
-        best.select(DAY_PARTITION)).distinct().collect()}
-    in_days = F.col(DAY_PARTITION).isin(sorted(d for d in days if d is not None))
-    if None in days:
-        in_days = in_days | F.col(DAY_PARTITION).isNull()
-    scope = current.where(in_days)
+    day = day_of(F.col("created_ts"))
+    # Parts to rewrite: those holding a stored version of a batch post (found
+    # from a scan of two narrow columns) and those the new versions fall in.
+    # Only these parts are then read in full.
+    stored_days = parted.read("posts", POSTS_CLEAN, now).select("post_id", day.alias("day")).join(keys, hit, "left_semi")
+    days = {r.day for r in stored_days.select("day").union(best.select(day.alias("day"))).distinct().collect()}
+    scope = parted.read("posts", POSTS_CLEAN, now, days)
     old = scope.join(keys, hit, "left_semi")
-    winners = latest_per_key(
-        old.unionByName(best), "post_id",
-        [F.col("ingested_at").desc(), F.col("run_id").desc()])
-    untouched = scope.join(keys, hit, "left_anti")
-    staged = f"{tables.staging}/posts-{tag}"
+    winners = latest_per_key(old.unionByName(best), "post_id", [F.col("ingested_at").desc(), F.col("run_id").desc()])
     # The replaced versions ride along as marker rows: the observation
     # collects their communities, and the filter drops them before the
     # write, so the batch is parsed and joined once.
-    merged = (untouched.withColumn("_kind", F.lit(0))
+    merged = (scope.join(keys, hit, "left_anti").withColumn("_kind", F.lit(0))
               .unionByName(winners.withColumn("_kind", F.lit(1)))
               .unionByName(old.withColumn("_kind", F.lit(2))))
-    touched = Observation(f"touched-{tag}")
+    touched = Observation()
     changed = F.when(F.col("_kind") > 0, F.col("community"))
-    (merged.observe(touched, F.collect_set(changed).alias("c"),
-                    F.count_if((F.col("_kind") > 0) & F.col("community").isNull()).alias("n"))
-           .where(F.col("_kind") < 2).drop("_kind").write.mode("overwrite").parquet(staged))
-    names = set(touched.get["c"]) | ({None} if touched.get["n"] else set())
-    # Once the posts are rewritten, the communities that posts have left can no
-    # longer be told, so they are recorded first, for a restart before the fact is refreshed.
-    record = f"{tables.staging}/touched-{tag}"
-    if holds_data(spark, record):
-        names |= {r.community for r in spark.read.parquet(record).collect()}
-    spark.createDataFrame([(c,) for c in names], "community string").write.mode("append").parquet(record)
-    merged = spark.read.parquet(staged)
-    _overwrite_partitions(merged, tables.posts, DAY_PARTITION)
-    filled = {r[0] for r in merged.select(DAY_PARTITION).distinct().collect()}
-    for day in days - filled:
-        # An overwrite leaves partitions without new rows as they are.
-        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-        merged.drop(DAY_PARTITION).limit(0).write.mode("overwrite").parquet(f"{tables.posts}/{DAY_PARTITION}={name}")
-    return sorted(names, key=lambda c: (c is None, c or ""))
-
-
-def _with_null(names, df: DataFrame) -> list[str | None]:
-    out = list(names)
-    if df.where(F.col("community").isNull()).limit(1).count():
-        out.append(None)
-    return out
-
-
-def refresh_fact(spark: SparkSession, tables: IncrementalTables, communities: list[str | None],
-                 tag: str, exists: bool = True) -> None:
-    """Recompute the fact rows of `communities` and rewrite the buckets holding them.
-
-    Only the touched communities are recomputed from the current posts;
-    the other communities sharing their buckets are carried over from the
-    stored fact unchanged.
+    rows = merged.observe(
+        touched, F.collect_set(changed).alias("communities"), F.count_if((F.col("_kind") > 0) & F.col("community").isNull()).alias("unnamed"))
+    new = parted.write("posts", rows.where(F.col("_kind") < 2).drop("_kind"), day)
+    emptied = {("posts", d): None for d in days if ("posts", d) not in new}
+    return new | emptied, [*touched.get["communities"], *([None] if touched.get["unnamed"] else [])]
+
+
+def _refreshed_fact(parted: PartedTables, parts: Mapping[Part, str | None], communities: list[str | None]) -> dict[Part, str | None]:
+    """New parts of the fact for the buckets that hold one of `communities`.
+
+    Only these communities are recomputed from the posts in `parts`; the
+    others sharing their buckets are carried over from the stored fact.
     """
     if not communities:
-        return
-    touched = spark.createDataFrame([(c,) for c in communities], "community string")
-    keyed = touched.withColumn(BUCKET_PARTITION, bucket_of(F.col("community")))
-    wanted = {r[0] for r in keyed.select(BUCKET_PARTITION).distinct().collect()}
+        return {}
+    touched = parted.spark.createDataFrame([(c,) for c in communities], "_t string")
     is_touched = F.col("community").eqNullSafe(F.col("_t"))
-    t = touched.select(F.col("community").alias("_t"))
-    posts = tables.read_posts(spark).join(t, is_touched, "left_semi")
-    fresh = gold.fct_daily_activity(posts).withColumn(
-        BUCKET_PARTITION, bucket_of(F.col("community")))
-    if exists:
-        kept = (spark.read.parquet(tables.fact)
-                .where(F.col(BUCKET_PARTITION).isin(sorted(wanted)))
-                .join(t, is_touched, "left_anti"))
-        fresh = fresh.unionByName(kept.select(*FACT_COLUMNS, BUCKET_PARTITION))
-    staged = f"{tables.staging}/fact-{tag}"
-    present = Observation(f"buckets-{tag}")
-    (fresh.observe(present, F.collect_set(BUCKET_PARTITION).alias("b"))
-          .write.mode("overwrite").parquet(staged))
-    rebuilt = spark.read.parquet(staged)
-    if wanted - set(present.get["b"]) and exists:
-        # A bucket lost all its rows; a partition overwrite cannot empty it,
-        # so rewrite the whole (small, aggregated) fact from the current posts.
-        full = gold.fct_daily_activity(tables.read_posts(spark)).withColumn(
-            BUCKET_PARTITION, bucket_of(F.col("community")))
-        full_path = f"{tables.staging}/fact-full-{tag}"
-        full.write.mode("overwrite").parquet(full_path)
-        (spark.read.parquet(full_path).write.mode("overwrite")
-            .partitionBy(BUCKET_PARTITION).parquet(tables.fact))
-        return
-    _overwrite_partitions(rebuilt, tables.fact, BUCKET_PARTITION)
-
-
-def _done_batches(spark: SparkSession, tables: IncrementalTables) -> set:
-    if not holds_data(spark, tables.progress):
-        return set()
-    return {r[0] for r in spark.read.parquet(tables.progress).select("batch").collect()}
-
-
-def _record(spark: SparkSession, tables: IncrementalTables, batch: str) -> None:
-    spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(
-        tables.progress)
+    wanted = {r[0] for r in touched.select(bucket_of(F.col("_t"))).distinct().collect()}
+    fresh = gold.fct_daily_activity(parted.read("posts", POSTS_CLEAN, parts).join(touched, is_touched, "left_semi"))
+    kept = parted.read("fact", FACT, parts, wanted).join(touched, is_touched, "left_anti")
+    new = parted.write("fact", fresh.unionByName(kept), bucket_of(F.col("community")))
+    return new | {("fact", b): None for b in wanted if ("fact", b) not in new}
 
 
 def ingest_days(bronze: DataFrame) -> list:
@@ -201,8 +136,7 @@ def ingest_days(bronze: DataFrame) -> list:
     return [r.d for r in days.collect()]
 
 
-def run_daily_batches(spark: SparkSession, bronze: DataFrame, tables: IncrementalTables,
-                      with_fact: bool) -> None:
+def run_daily_batches(spark: SparkSession, bronze: DataFrame, tables: IncrementalTables, with_fact: bool) -> None:
     """Merge bronze one UTC ingest day at a time, oldest first, resuming after stops.
 
     Each day's envelopes are selected with a range on `ingested_at`, which
@@ -211,19 +145,10 @@ def run_daily_batches(spark: SparkSession, bronze: DataFrame, tables: Incrementa
     Catalyst pushes below the flatten to the scan.
     """
     obs = staging.observations(bronze)
-    done = _done_batches(spark, tables)
-    posts_exist = holds_data(spark, tables.posts)
-    fact_exists = holds_data(spark, tables.fact)
+    done = {part for table, part in tables.parted(spark).current() if table == "done"}
     for day in ingest_days(bronze):
-        tag = day.isoformat()
-        if tag in done:
+        if day.isoformat() in done:
             continue
         start = datetime.combine(day, time.min, tzinfo=timezone.utc)
-        batch = obs.where((F.col("ingested_at") >= F.lit(start))
-                          & (F.col("ingested_at") < F.lit(start + timedelta(days=1))))
-        touched = merge_posts(spark, tables, batch, tag, posts_exist)
-        posts_exist = True
-        if with_fact:
-            refresh_fact(spark, tables, touched, tag, fact_exists)
-            fact_exists = True
-        _record(spark, tables, tag)
+        batch = obs.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(start + timedelta(days=1))))
+        merge_batch(spark, tables, batch, with_fact, day.isoformat())

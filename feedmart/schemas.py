@@ -35,6 +35,15 @@ POSTS_CLEAN_COLUMNS = [
     "selftext", "score", "num_comments", "author", "post_url",
 ]
 
+# The stored tables that are maintained part by part.
+POSTS_CLEAN = (
+    "run_id string, post_id string, community string, created_ts timestamp, ingested_at timestamp, title string, "
+    "selftext string, score bigint, num_comments bigint, author string, post_url string")
+
+FACT = (
+    "date_day date, community string, posts_count bigint, total_score bigint, total_comments bigint, avg_score double, "
+    "avg_comments double, posts_dod_change bigint, posts_7d_avg double, posts_vs_7d_avg double")
+
 FACT_COLUMNS = [
     "date_day", "community", "posts_count", "total_score", "total_comments",
     "avg_score", "avg_comments", "posts_dod_change", "posts_7d_avg",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.config import holds_data
 from feedmart.functions.json import children_array, listing_variant
 from feedmart.plans import incremental, staging
 from feedmart.streaming.runner import file_stream, run_available
@@ -35,15 +34,9 @@ def hourly_ingest_counts(spark: SparkSession, bronze_path: str, schema, out_path
     return spark.read.parquet(out_path)
 
 
-def _merge_handler(spark: SparkSession, tables: incremental.IncrementalTables,
-                   with_fact: bool):
+def _merge_handler(spark: SparkSession, tables: incremental.IncrementalTables, with_fact: bool):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"stream-{batch_id}"
-        touched = incremental.merge_posts(spark, tables, staging.observations(batch), tag,
-                                          holds_data(spark, tables.posts))
-        if with_fact:
-            incremental.refresh_fact(spark, tables, touched, tag,
-                                     holds_data(spark, tables.fact))
+        incremental.merge_batch(spark, tables, staging.observations(batch), with_fact)
     return handle
 
 

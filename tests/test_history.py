@@ -33,17 +33,20 @@ def test_fact_change_audit_matches_brute_force(spark):
     assert got == want and want
 
 
+def finished(spark, tables):
+    return sum(table == "done" for table, _ in tables.parted(spark).current())
+
+
 def test_daily_batches_equal_full_build_and_resume(spark, tmp_path):
     b = bronze(spark, GOLDEN)
-    tables = incremental.IncrementalTables(*(str(tmp_path / n) for n in
-                                             ("posts", "fact", "staging", "progress")))
+    tables = incremental.IncrementalTables(str(tmp_path))
     incremental.run_daily_batches(spark, b, tables, with_fact=True)
     posts = silver.posts_clean(staging.observations(b))
     assert compare.spark_rows(tables.read_posts(spark)) == compare.spark_rows(posts)
     assert compare.spark_rows(tables.read_fact(spark)) == \
         compare.spark_rows(gold.fct_daily_activity(posts))
     incremental.run_daily_batches(spark, b, tables, with_fact=True)
-    assert spark.read.parquet(tables.progress).count() == 2
+    assert finished(spark, tables) == 2
 
 
 def test_default_cutoffs_run(spark, sf001):
@@ -52,9 +55,8 @@ def test_default_cutoffs_run(spark, sf001):
 
 def test_resume_after_a_crash_mid_batch(spark, tmp_path, monkeypatch):
     b = bronze(spark, GOLDEN)
-    tables = incremental.IncrementalTables(*(str(tmp_path / n) for n in
-                                             ("posts", "fact", "staging", "progress")))
-    real = incremental.refresh_fact
+    tables = incremental.IncrementalTables(str(tmp_path))
+    real = incremental._refreshed_fact
     calls = []
 
     def crash_on_second(*args, **kwargs):
@@ -63,11 +65,11 @@ def test_resume_after_a_crash_mid_batch(spark, tmp_path, monkeypatch):
             raise RuntimeError("executor lost")  # made up for the test
         return real(*args, **kwargs)
 
-    monkeypatch.setattr(incremental, "refresh_fact", crash_on_second)
+    monkeypatch.setattr(incremental, "_refreshed_fact", crash_on_second)
     with pytest.raises(RuntimeError):
         incremental.run_daily_batches(spark, b, tables, with_fact=True)
-    assert spark.read.parquet(tables.progress).count() == 1
-    monkeypatch.setattr(incremental, "refresh_fact", real)
+    assert finished(spark, tables) == 1
+    monkeypatch.setattr(incremental, "_refreshed_fact", real)
     incremental.run_daily_batches(spark, b, tables, with_fact=True)
     posts = silver.posts_clean(staging.observations(b))
     assert compare.spark_rows(tables.read_posts(spark)) == compare.spark_rows(posts)

@@ -4,7 +4,7 @@ import pytest
 
 import compare
 import fixtures
-from feedmart.plans import gold, incremental, silver, staging
+from feedmart.plans import gold, incremental, parts, silver, staging
 
 
 def post(created, **fields):
@@ -12,7 +12,7 @@ def post(created, **fields):
 
 
 def tables_below(root):
-    return incremental.IncrementalTables(*(str(root / n) for n in ("posts", "fact", "staging", "progress")))
+    return incremental.IncrementalTables(str(root))
 
 
 def expect_full_build(spark, bronze, tables):
@@ -32,20 +32,34 @@ def test_post_that_empties_its_day(spark, tmp_path, first, second):
     assert tables.read_posts(spark).count() == 1
 
 
-def test_post_that_moves_before_a_stop(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step", range(1, 7))
+def test_stop_at_any_write(spark, tmp_path, monkeypatch, step):
+    """A post that moves to another community and leaves one behind, with a stop before or after each write."""
     bronze = fixtures.bronze(spark, [
         fixtures.envelope("r1", "2024-01-03T06:00:00+00:00", "news", [post(1704067200), post(1704067200, id="q")]),
         fixtures.envelope("r2", "2024-01-04T06:00:00+00:00", "science", [post(1704067200)])])
-    tables, refresh = tables_below(tmp_path), incremental.refresh_fact
+    tables, calls = tables_below(tmp_path), []
+    first_day = bronze.where("run_id = 'r1'")
+    incremental.run_daily_batches(spark, first_day, tables, with_fact=True)
 
-    def stop_on_second(spark, tables, communities, tag, exists=True):
-        if exists:
-            raise RuntimeError("stopped")
-        refresh(spark, tables, communities, tag, exists)
+    def stopping(name):
+        write = getattr(parts.PartedTables, name)
 
-    monkeypatch.setattr(incremental, "refresh_fact", stop_on_second)
-    with pytest.raises(RuntimeError):
-        incremental.run_daily_batches(spark, bronze, tables, with_fact=True)
-    monkeypatch.setattr(incremental, "refresh_fact", refresh)
+        def wrapped(*args):
+            for before in (True, False):
+                calls.append(name)
+                if len(calls) == step:
+                    raise RuntimeError("stopped")
+                if before:
+                    result = write(*args)
+            return result
+        monkeypatch.setattr(parts.PartedTables, name, wrapped)
+
+    with monkeypatch.context() as monkeypatch:
+        stopping("write")
+        stopping("switch")
+        with pytest.raises(RuntimeError):
+            incremental.run_daily_batches(spark, bronze, tables, with_fact=True)
+    expect_full_build(spark, bronze if step == 6 else first_day, tables)
     incremental.run_daily_batches(spark, bronze, tables, with_fact=True)
     expect_full_build(spark, bronze, tables)

@@ -45,8 +45,7 @@ def _forget_last_commit(checkpoint):
 
 
 def _tables(root):
-    return incremental.IncrementalTables(f"{root}/posts", f"{root}/fact", f"{root}/staging",
-                                         f"{root}/progress")
+    return incremental.IncrementalTables(f"{root}/tables")
 
 
 def test_stream_clean_posts_and_fact(spark, bronze_parts, tmp_path, monkeypatch):
