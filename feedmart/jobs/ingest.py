@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.config import configure, scratch_path
+from feedmart.config import configure, lasting_path, scratch_path
 from feedmart.plans import ingest
 from feedmart.sources import listing_api
-from feedmart.sources.tables import read_fetch_replies
+from feedmart.sources.tables import read_fetch_replies, read_watchlist
+from feedmart.streaming import watchlist
 
 # Requests in flight at once when replaying recorded replies.
 FETCH_PARTITIONS = 8
@@ -52,3 +53,14 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     _, audit = ingest.daily_ingest(spark, read_fetch_replies(spark, data_dir),
                                    _ingest_paths(spark), FETCH_PARTITIONS)
     return audit
+
+
+def watchlist_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded runs of the watchlist, made once each and appended to a bronze table that lasts."""
+    return watchlist.ingest_watchlist(spark, read_watchlist(spark, data_dir), lasting_path(spark, "watchlist", data_dir),
+                                      read_fetch_replies(spark, data_dir))
+
+
+def live_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for live runs: calls the listing API if a run is due, at most once a day."""
+    return watchlist.ingest_watchlist(spark, read_watchlist(spark, data_dir), lasting_path(spark, "live_watchlist", data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +38,7 @@ def batch_outcome(resolved: DataFrame) -> DataFrame:
 
 
 def wrap_envelopes(resolved: DataFrame, source: str = DEFAULT_SOURCE,
-                   limit: int = DEFAULT_LISTING_LIMIT) -> DataFrame:
+                   limit: int | Column = DEFAULT_LISTING_LIMIT) -> DataFrame:
     """One envelope per succeeded request, with lineage fields.
 
     `run_id` is a fresh UUID per row; `ingested_at` is when the succeeding
@@ -49,7 +49,7 @@ def wrap_envelopes(resolved: DataFrame, source: str = DEFAULT_SOURCE,
         F.expr("uuid()").alias("run_id"),
         F.col("responded_at").alias("ingested_at"),
         F.lit(source).alias("source"), "community",
-        F.lit(listing_api.params_json(limit)).alias("params"),
+        F.format_string(listing_api.PARAMS_TEXT, F.lit(limit)).alias("params"),
         F.to_json(F.parse_json("body")).alias("raw_response"))
 
 

@@ -10,14 +10,13 @@ request is a `Transport`:
 * `ReplayTransport` serves recorded replies, so tests and backfills run
   the same policy with no socket opened.
 
-`fetch` runs the policy on executors over a DataFrame of requests. The
+`resolve` runs the policy on executors over a DataFrame of requests. The
 number of partitions caps how many requests are in flight at once, which
-is how a rate limit is respected; each partition builds its own transport.
+is how a rate limit is respected.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -34,10 +33,14 @@ from pyspark.sql import functions as F
 REFUSED = (403, 429)
 MAX_ATTEMPTS = 3
 
+# The parameters of a request as envelopes keep them.
+PARAMS_TEXT = '{"limit":%d,"raw_json":1}'
+
 RESULT_SCHEMA = (
     "request_id bigint, batch_id bigint, community string, attempts_used int, "
     "final_status int, succeeded boolean, backoff_seconds bigint, body string, "
     "responded_at timestamp")
+RESULT_COLUMNS = [c.split()[0] for c in RESULT_SCHEMA.split(", ")]
 
 
 @dataclass
@@ -116,55 +119,66 @@ def _no_sleep(_: float) -> None:
     """Replayed replies are already recorded; waiting changes nothing."""
 
 
-def fetch(requests: DataFrame, make_transport: Callable[[dict], Transport],
-          params: dict, partitions: int, sleep: Callable[[float], None] = time.sleep
-          ) -> DataFrame:
+def resolve(requests: DataFrame, make_transport: Callable[[dict], Transport], params: dict,
+            sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Resolve every request row on executors; one outcome row per request.
 
     `requests` has request_id, batch_id, community and whatever
-    `make_transport` needs from the row. At most `partitions` requests are
-    in flight at once.
+    `make_transport` needs from the row. A `listing_limit` in the row is
+    asked for instead of the one in `params`.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for row in pdf.to_dict("records"):
-                o = fetch_with_retries(make_transport(row), row["community"], params, sleep)
+                asked = params | ({"limit": int(row["listing_limit"])} if "listing_limit" in row else {})
+                o = fetch_with_retries(make_transport(row), row["community"], asked, sleep)
                 out.append({"request_id": row["request_id"], "batch_id": row["batch_id"],
                             "community": row["community"], "attempts_used": o.attempts_used,
                             "final_status": o.final_status, "succeeded": o.succeeded,
                             "backoff_seconds": o.backoff_seconds, "body": o.body,
                             "responded_at": o.responded_at})
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in RESULT_SCHEMA.split(", ")])
+            yield pd.DataFrame(out, columns=RESULT_COLUMNS)
 
-    return requests.repartition(partitions).mapInPandas(run, RESULT_SCHEMA)
+    return requests.mapInPandas(run, RESULT_SCHEMA)
 
 
-def replay(replies: DataFrame, partitions: int, params: dict | None = None) -> DataFrame:
-    """Resolve recorded replies (`fetch_replies` rows) through `ReplayTransport`.
+def recorded_attempts(replies: DataFrame) -> DataFrame:
+    """One row for each recorded request, with the status of its attempts.
 
-    Exact repeats collapse and attempts past the third are never served.
-    Each request's replies travel together as one row (at most three), so
-    no request is split across tasks.
+    Exact repeats collapse, and attempts past the third are never served.
     """
-    r = replies.dropDuplicates(["request_id", "attempt"])
-    served = F.when(F.col("attempt") <= MAX_ATTEMPTS,
-                    F.struct("attempt", "status", "body", "responded_at"))
-    grouped = r.groupBy("request_id").agg(
+    served = F.when(F.col("attempt") <= MAX_ATTEMPTS, F.struct("attempt", "status"))
+    return replies.dropDuplicates(["request_id", "attempt"]).groupBy("request_id").agg(
         F.first("batch_id").alias("batch_id"), F.first("community").alias("community"),
         F.collect_list(served).alias("replies"))
 
-    def make(row: dict) -> Transport:
-        return ReplayTransport({int(x["attempt"]): Reply(int(x["status"]), x["body"],
-                                                         x["responded_at"])
-                                for x in row["replies"]})
 
-    return fetch(grouped, make, params or {}, partitions, sleep=_no_sleep)
+def recorded_transport(row: dict) -> Transport:
+    """Answers a row of `recorded_attempts`; `with_bodies` adds what was served."""
+    return ReplayTransport({int(x["attempt"]): Reply(int(x["status"]), None, None) for x in row["replies"]})
 
 
-def listing_params(limit: int) -> dict:
-    return {"limit": limit, "raw_json": 1}
+def with_bodies(outcomes: DataFrame, replies: DataFrame) -> DataFrame:
+    """Outcomes of recorded requests with the body and time of the reply that succeeded.
+
+    Bodies so go from storage to where they are used without passing Python.
+    """
+    won = replies.where("status = 200").dropDuplicates(["request_id", "attempt"]).select(
+        F.col("request_id").alias("_request"), F.col("attempt").alias("_attempt"), "body", "responded_at")
+    same = (F.col("request_id") == F.col("_request")) & (F.col("attempts_used") == F.col("_attempt")) & F.col("succeeded")
+    return outcomes.drop("body", "responded_at").join(won, same, "left").drop("_request", "_attempt")
 
 
-def params_json(limit: int) -> str:
-    return json.dumps(listing_params(limit), separators=(",", ":"))
+def replay(replies: DataFrame, partitions: int, params: dict | None = None) -> DataFrame:
+    """Resolve recorded replies (`fetch_replies` rows) through `ReplayTransport`.
+
+    Each request's statuses travel together as one row (at most three), so
+    no request is split across tasks.
+    """
+    requests = recorded_attempts(replies).repartition(partitions)
+    return with_bodies(resolve(requests, recorded_transport, params or {}, _no_sleep), replies).select(*RESULT_COLUMNS)
+
+
+def listing_params(limit: int) -> dict:
+    return {"limit": limit, "raw_json": 1}
