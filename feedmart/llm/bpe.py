@@ -39,7 +39,7 @@ FILE_WORD_END, WORD_END = "</w>", "\n"
 # numbers and lower case; texts with other characters are split by the library.
 SHARED_CHARACTERS = 0x250
 # Characters of text that are split at once, and words remembered by a task.
-CHUNK_CHARACTERS = 4_000_000
+CHUNK_CHARACTERS = 1_000_000
 REMEMBERED_WORDS = 300_000
 
 

@@ -56,9 +56,17 @@ def map_batches(
     df: DataFrame, columns: Sequence[Column | str], function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str | StructType,
 ) -> DataFrame:
-    """Apply `function` to the Arrow batches of the selected columns, task by task."""
+    """Apply `function` to the Arrow batches of the selected columns, task by task.
+
+    Spark keeps Python processes for later tasks, so memory that Arrow holds back is given up at the end.
+    """
     ship_code()
-    return df.select(*columns).mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.select(*columns).mapInArrow(run, schema)
 
 
 def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
