@@ -14,7 +14,9 @@ sets that are still in different groups are compared with each other.
 
 Before any text is read again, a pair must pass its sketches: one bit for each
 bucket of hashes, telling whether the set has an odd number of tokens there.
-Each bit that differs stands for a token that only one of the sets has.
+Each bit that differs stands for a token that only one of the sets has. Short
+sketches are compared while sets meet at a common token, so that few of the
+many pairs in a cluster of loosely alike sets are ever written.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ PART = 2**16
 HEADS = 8
 # Texts are hashed in pieces of this many bytes, or up to the next white space.
 PIECE = 2**20
+# Columns of a short sketch of 64 buckets each.
+BITS = [f"bits_{i}" for i in range(4)]
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 IS_SPACE = np.array([bool(WHITE_SPACE.match(bytes([b]))) for b in range(256)])
 # `lower` changes A to Z only.
@@ -135,6 +139,12 @@ def sketch(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
 
 
+def short_sketch(tokens: np.ndarray) -> list[int]:
+    """The same for a fixed number of buckets, one number for each of `BITS`."""
+    odd = np.bincount((tokens % np.uint64(64 * len(BITS))).astype(np.int64), minlength=64 * len(BITS)) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64).tolist()
+
+
 def least_difference(a: Column, b: Column) -> Column:
     """How many tokens only one of two sets has, at least, by their sketches.
 
@@ -212,7 +222,7 @@ def beginnings(documents: DataFrame, wanted: DataFrame, levels: np.ndarray, like
             key = level << np.uint64(56) | places(tokens, order) >> np.uint64(8)
             begin.append(key <= np.partition(key, size - 1)[size - 1])
         # Half of each hash is enough for the second order: chance matches only let more pairs through.
-        return (len(tokens), int(level[begin[0]].mean() * 1000), sketch(tokens),
+        return (len(tokens), int(level[begin[0]].mean() * 1000), *short_sketch(tokens), sketch(tokens),
                 tokens[begin[0]].view(np.int64), tokens[begin[1]].astype(np.uint32).view(np.int32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,10 +233,10 @@ def beginnings(documents: DataFrame, wanted: DataFrame, levels: np.ndarray, like
             yield pa.record_batch([pa.array([f[i] for f in found], field.type) for i, field in enumerate(schema)], schema=schema)
 
     schema = pa.schema([
-        ("node", pa.int64()), ("n", pa.int64()), ("typical", pa.int64()), ("sketch", pa.list_(pa.int64())),
+        ("node", pa.int64()), ("n", pa.int64()), ("typical", pa.int64()), *[(b, pa.int64()) for b in BITS], ("sketch", pa.list_(pa.int64())),
         ("begin_0", pa.list_(pa.int64())), ("begin_1", pa.list_(pa.int32()))])
     return map_batches(numbered(documents), [ROW_ID, "text"], run,
-                       "node long, n long, typical long, sketch array<long>, begin_0 array<long>, begin_1 array<int>")
+                       f"node long, n long, typical long, {' long, '.join(BITS)} long, sketch array<long>, begin_0 array<long>, begin_1 array<int>")
 
 
 def sizes_fit(a: str, b: str, likeness: Likeness) -> Column:
@@ -234,12 +244,16 @@ def sizes_fit(a: str, b: str, likeness: Likeness) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * likeness.percent
 
 
+def may_be_alike(difference: Column, sizes: Column, likeness: Likeness) -> Column:
+    """Whether sets of these sizes together can be alike if so many tokens at least are in one of them only."""
+    return difference * (100 + likeness.percent) <= sizes * (100 - likeness.percent)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs `a`, `b` whose whole sets are alike."""
     of = lambda x, *columns: sets.select(F.col("node").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in columns])
     near = pairs.join(of("a", "n", "sketch"), "a").join(of("b", "n", "sketch"), "b").where(
-        least_difference(F.col("sketch_a"), F.col("sketch_b")) * (100 + likeness.percent)
-        <= (F.col("n_a") + F.col("n_b")) * (100 - likeness.percent)).select("a", "b", "n_a", "n_b")
+        may_be_alike(least_difference(F.col("sketch_a"), F.col("sketch_b")), F.col("n_a") + F.col("n_b"), likeness)).select("a", "b", "n_a", "n_b")
     candidates = stored(near.join(of("a", "begin_1"), "a").join(of("b", "begin_1"), "b")
                         .where(F.arrays_overlap("begin_1_a", "begin_1_b")).select("a", "b", "n_a", "n_b"))
     shipped = documents.sparkSession.sparkContext.broadcast(marks(candidates.select(F.explode(F.array("a", "b")))))
@@ -259,17 +273,21 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness:
 
 
 def grouped(tokens: DataFrame, joined: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sets outside the largest group of each token, and all sets, with their groups so far."""
+    """The sets outside the largest group of each token, and all sets, with their groups so far.
+
+    `joined` may have more columns of a node, which come along.
+    """
     members = stored(tokens.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")))
     sizes = members.groupBy("token", "root").agg(F.count("*").alias("size"))
-    largest = (sizes.groupBy("token").agg(F.max_by("root", "size").alias("largest"), F.count("*").alias("n_groups"))
+    largest = (sizes.groupBy("token").agg(F.max(F.struct("size", "root"))["root"].alias("largest"), F.count("*").alias("n_groups"))
                .where("n_groups > 1").select("token", "largest"))
     members = members.join(largest, "token")
-    few = members.where("root <> largest").select("token", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"))
+    few = members.where("root <> largest").select(
+        "token", *[F.col(c).alias(f"{c}_a") for c in ("root", "n", *joined.columns[2:])], F.col("node").alias("a"))
     return few, members
 
 
-def with_typical(tokens: DataFrame, joined: DataFrame, likeness: Likeness) -> DataFrame:
+def with_typical(tokens: DataFrame, sets: DataFrame, joined: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs of a set outside the largest group of a token with a few typical members of that group."""
     few, members = grouped(tokens, joined)
     heads = (members.where("root = largest").groupBy("token", F.pmod(F.xxhash64("node"), F.lit(HEADS)).alias("slot"))
@@ -277,15 +295,18 @@ def with_typical(tokens: DataFrame, joined: DataFrame, likeness: Likeness) -> Da
     return few.join(heads, "token").where(sizes_fit("n_a", "n_b", likeness)).select("a", "b").distinct()
 
 
-def still_apart(tokens: DataFrame, joined: DataFrame, likeness: Likeness) -> DataFrame:
+def still_apart(tokens: DataFrame, sets: DataFrame, joined: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs with a common token whose nodes are in different groups so far.
 
     For each token, the largest group is compared with the others, never with itself.
     """
-    few, members = grouped(tokens, joined)
+    few, members = grouped(tokens, sets.select("node", *BITS).join(joined, "node", "left").select("node", "root", *BITS))
+    difference = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}_a"))) for b in BITS), F.lit(0))
     # Everything was compared with the head of its token before.
-    return (few.join(members, "token").where(sizes_fit("n_a", "n", likeness) & F.expr("root <> root_a and a <> head and node <> head"))
-            .where("root = largest or a < node").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+    return (few.join(members, "token").where(
+                sizes_fit("n_a", "n", likeness) & F.expr("root <> root_a and a <> head and node <> head")
+                & (F.expr("root = largest or a < node")) & may_be_alike(difference, F.col("n_a") + F.col("n"), likeness))
+            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
 
 
 def linked_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -310,7 +331,7 @@ def linked_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> Data
     with_head = shared.where(F.expr("node <> head") & sizes_fit("n", "n_head", likeness))
     links = stored(verified(with_head.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, documents, likeness))
     for pairs in (with_typical, still_apart):
-        links = stored(links.union(verified(pairs(shared, components(links), likeness), sets, documents, likeness)))
+        links = stored(links.union(verified(pairs(shared, sets, components(links), likeness), sets, documents, likeness)))
     roots = components(links)
 
     placed = (listed.join(equal, "fingerprint", "left").join(roots, "node", "left")
