@@ -210,7 +210,9 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     The other columns stay, but for any of these names.
     """
     spans = repeated_passages(documents, window).select(F.col(ROW_ID).alias("of_row"), "spans")
-    rows = numbered(documents.select(F.struct(*[c for c in documents.columns if c not in ("text", "n_words", "n_removed")]).alias("document"), "text"))
+    others = [c for c in documents.columns if c not in ("doc_id", "text", "n_words", "n_removed", ROW_ID)]
+    # Rows and joins like those of `repeated_passages`, so that Spark shuffles a table of texts only once.
+    rows = numbered(documents).select(ROW_ID, "doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,6 +229,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.record_batch([batch.column("document"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
                                    pa.array(text, pa.binary()).cast(pa.string())], ["document", "n_words", "n_removed", "text"])
 
-    joined = rows.join(spans, F.col(ROW_ID) == F.col("of_row"), "left")
-    schema = f"document {rows.schema['document'].dataType.simpleString()}, n_words long, n_removed long, text string"
+    joined = rows.join(spans, F.col(ROW_ID) == F.col("of_row"), "left").withColumn(
+        "document", F.struct(*[F.col("doc_id") if c == "doc_id" else F.col("others")[c].alias(c) for c in documents.columns if c in ("doc_id", *others)]))
+    schema = f"document {joined.schema['document'].dataType.simpleString()}, n_words long, n_removed long, text string"
     return map_batches(joined, ["document", "text", "spans"], run, schema).select("document.*", "n_words", "n_removed", "text")
