@@ -1,7 +1,7 @@
 """Prepare a corpus for training: filter, deduplicate, mix and tokenize documents.
 
 `run` applies all stages to the stored table of documents. Each stage reads
-what the one before it has written, so a failed run can go on from there.
+what the one before it has written, so no stage is worked out twice.
 """
 
 from __future__ import annotations
