@@ -102,6 +102,11 @@ def author_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.author_first_seen(current_posts(spark, data_dir))
 
 
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new authors of each community keep posting there in later months."""
+    return reports.author_retention(current_posts(spark, data_dir))
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payload_field_profile(read_bronze(spark, data_dir))
 

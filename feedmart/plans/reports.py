@@ -361,6 +361,26 @@ def author_first_seen(posts: DataFrame) -> DataFrame:
                     F.to_date("_f.created_ts").alias("first_date"), "posts")
 
 
+def author_retention(posts: DataFrame) -> DataFrame:
+    """How many of each community's new authors keep posting there in later months.
+
+    An author belongs to the month of their first post in a community. Every
+    month up to the last one with a post in any community has a row, quiet
+    ones too.
+    """
+    dated = _named_authors(posts).where("created_ts is not null and community is not null")
+    active = dated.select("community", "author", F.trunc("created_ts", "month").alias("month")).distinct()
+    last = active.agg(F.max("month")).first()[0]
+    first = active.groupBy("community", "author").agg(F.min("month").alias("cohort"))
+    cohorts = first.groupBy("community", "cohort").agg(F.count("*").alias("cohort_authors")).withColumn(
+        "month", F.explode(F.sequence("cohort", F.lit(last).cast("date"), F.expr("interval 1 month"))))
+    returned = active.join(first, ["community", "author"]).groupBy("community", "cohort", "month").agg(F.count("*").alias("n"))
+    authors = F.coalesce("n", F.lit(0))
+    return cohorts.join(returned, ["community", "cohort", "month"], "left").select(
+        "community", F.date_format("cohort", "yyyy-MM").alias("cohort_month"), F.date_format("month", "yyyy-MM").alias("month"),
+        "cohort_authors", authors.alias("active_authors"), (authors / F.col("cohort_authors")).alias("retention"))
+
+
 def payload_field_profile(bronze: DataFrame) -> DataFrame:
     """Keys and JSON types seen in children's `data` objects, with child counts."""
     kids = explode_children(bronze, keep=[])
@@ -527,3 +547,16 @@ FROM (SELECT author, arg_min({'c': community, 't': created_ts}, {'t': created_ts
              count(*) AS posts
       FROM named WHERE created_ts IS NOT NULL GROUP BY author)
 """
+
+AUTHOR_RETENTION_SQL = "WITH " + _DATED + """, active AS (
+  SELECT DISTINCT community, author, CAST(date_trunc('month', timezone('UTC', created_ts)) AS DATE) AS month
+  FROM named WHERE created_ts IS NOT NULL AND community IS NOT NULL),
+first AS (SELECT community, author, min(month) AS cohort FROM active GROUP BY ALL),
+cohorts AS (SELECT community, cohort, count(*) AS cohort_authors FROM first GROUP BY ALL),
+grid AS (
+  SELECT *, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM active), INTERVAL 1 MONTH)) AS DATE) AS month FROM cohorts),
+returned AS (SELECT community, cohort, month, count(*) AS n FROM active JOIN first USING (community, author) GROUP BY ALL)
+SELECT community, strftime(cohort, '%Y-%m') AS cohort_month, strftime(month, '%Y-%m') AS month, cohort_authors,
+       coalesce(n, 0) AS active_authors, coalesce(n, 0) / cohort_authors AS retention
+FROM grid LEFT JOIN returned USING (community, cohort, month)
+"""

@@ -44,6 +44,7 @@ PAIRS = {
     "post_version_history": (models.post_version_history, silver.POST_VERSION_HISTORY_SQL),
     "bronze_dedup": (models.bronze_dedup, silver.BRONZE_DEDUP_SQL),
     "author_first_seen": (reports.author_first_seen, report_plans.AUTHOR_FIRST_SEEN_SQL),
+    "author_retention": (reports.author_retention, report_plans.AUTHOR_RETENTION_SQL),
     "check_not_null": (models.check_not_null, checks.CHECK_NOT_NULL_SQL),
     "check_unique": (models.check_unique, checks.CHECK_UNIQUE_SQL),
     "check_unique_combination": (models.check_unique_combination,
