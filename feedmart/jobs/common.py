@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.config import configure, shared_dir
+from feedmart.config import configure, scratch_path, shared_dir
 from feedmart.plans import silver, staging
 from feedmart.plans.publish import Warehouse, build_gold, new_version
 from feedmart.sources.tables import read_bronze
@@ -28,20 +28,17 @@ def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.posts_clean(observations(spark, data_dir))
 
 
-def models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four models, each stored once and read back for the checks.
+def checked_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four models as far as checks read them.
 
-    The gold tables are built from the stored posts_clean, and every check
-    then scans a small stored table instead of recomputing its model.
+    The current posts are stored once, with their numbers and times but no texts, and
+    each check works out what it needs of the gold tables from them.
     """
-    wh = warehouse(spark)
-    version = new_version()
-    path, _ = wh.write_version("posts_clean", current_posts(spark, data_dir), version)
-    posts = wh.read_path(path)
-    out = {"posts_clean": posts}
-    for name, (gpath, _) in wh.write_versions(build_gold(posts), version).items():
-        out[name] = wh.read_path(gpath)
-    return out
+    path = scratch_path(spark, "checked-posts")
+    current_posts(spark, data_dir).select(
+        "post_id", "community", "ingested_at", "score", "num_comments", "created_ts").write.parquet(path)
+    posts = spark.read.parquet(path)
+    return {"posts_clean": posts, **build_gold(posts)}
 
 
 def latest_ingest(bronze: DataFrame) -> datetime | None:

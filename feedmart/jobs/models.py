@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.jobs.common import (
-    current_posts, latest_ingest, models, observations, replace_table, warehouse,
+    checked_models, current_posts, latest_ingest, observations, replace_table, warehouse,
 )
 from feedmart.plans import checks, gold, publish, silver, staging
 from feedmart.sources.tables import read_bronze
@@ -100,31 +100,31 @@ def check_freshness(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_not_null(models(spark, data_dir))
+    return checks.check_not_null(checked_models(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_unique(models(spark, data_dir))
+    return checks.check_unique(checked_models(spark, data_dir))
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_unique_combination(models(spark, data_dir))
+    return checks.check_unique_combination(checked_models(spark, data_dir))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.relationship_checks(models(spark, data_dir))
+    return checks.relationship_checks(checked_models(spark, data_dir))
 
 
 def test_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve declared assertions on freshly built models."""
-    return checks.declared_checks(models(spark, data_dir))
+    return checks.declared_checks(checked_models(spark, data_dir))
 
 
 def quality_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """All checks, freshness at `as_of` (default: the latest ingest in bronze)."""
     bronze = read_bronze(spark, data_dir)
     at = as_of if as_of is not None else latest_ingest(bronze)
-    return checks.quality_summary(models(spark, data_dir), bronze, at)
+    return checks.quality_summary(checked_models(spark, data_dir), bronze, at)
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,6 +51,15 @@ def unique_failures(df: DataFrame, columns: Sequence[str], ignore_nulls: bool) -
     return unique_violations(df, columns, ignore_nulls).agg(F.count(F.lit(1)).alias("failures"))
 
 
+def with_copies(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Adds `name`: how many rows have this row's values in `columns` (NULL equal to NULL).
+
+    A table that was just grouped or ranked by these columns is still spread by
+    them, so counting them again moves no rows.
+    """
+    return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*columns)))
+
+
 def relationship_violations(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-NULL `fk` has no `pk` in the parent.
 

@@ -1,8 +1,9 @@
 """The declared assertions on the warehouse models, run as one summary.
 
 The twelve assertions (eight not-null, three unique, one unique
-combination) are data, not code: `DECLARED` lists them, and the runner
-turns each table's not-null group into a single scan.
+combination) are data, not code: `DECLARED` lists them. They run on stored
+tables, where a table's not-null group is a single scan, or are counted while
+a table is written, so that a table need not be read again to be checked.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedmart.config import FRESHNESS_LIMIT_HOURS, as_instant
@@ -77,6 +78,39 @@ def declared_checks(models: Mapping[str, DataFrame], tables: set[str] | None = N
     return _union(parts)
 
 
+def _declared_for(table: str) -> list[tuple[str, str, tuple[str, ...]]]:
+    return [(f"check{i}", check, cols) for i, (t, check, cols) in enumerate(DECLARED) if t == table]
+
+
+def count_failing_rows(table: str, df: DataFrame, seen: Observation) -> DataFrame:
+    """The rows of `df`, which leave in `seen`, once written, their number and that of the rows failing each declared check."""
+    out, counts = df, [F.count(F.lit(1)).alias("rows")]
+    for name, check, cols in _declared_for(table):
+        if check == "not_null":
+            failing = F.col(cols[0]).isNull()
+        else:
+            out = quality.with_copies(out, cols, name)
+            failing = F.col(name) > 1
+            if check == "unique":
+                failing &= F.col(cols[0]).isNotNull()
+        counts.append(F.count_if(failing).alias(name))
+    return out.observe(seen, *counts).select(*df.columns)
+
+
+def checks_from_counts(table: str, seen: Mapping[str, int], stored: DataFrame) -> list[tuple[str, str, str, int, bool]]:
+    """The declared checks of `table` as rows of `SUMMARY_COLUMNS`, from what `count_failing_rows` left.
+
+    Only when there are repeated keys is the stored table read, to count each of them once.
+    """
+    rows = []
+    for name, check, cols in _declared_for(table):
+        failures = seen[name]
+        if failures and check != "not_null":
+            failures = quality.unique_failures(stored, cols, ignore_nulls=(check == "unique")).first()["failures"]
+        rows.append((table, check, ",".join(cols), failures, failures == 0))
+    return rows
+
+
 def relationship_checks(models: Mapping[str, DataFrame]) -> DataFrame:
     """The two referential checks from the fact to its dimensions."""
     parts = []

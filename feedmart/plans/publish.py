@@ -17,6 +17,7 @@ publish), so resolving it is a tiny aggregate.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -33,6 +34,15 @@ GOLD_TABLES = ("dim_date", "dim_community", "fct_daily_activity")
 MODEL_TABLES = ("posts_clean", *GOLD_TABLES)
 
 
+@dataclass
+class CheckedVersion:
+    """A stored table version, its number of rows and the outcome of its declared checks."""
+
+    stored: DataFrame
+    rows: int
+    summary: list[tuple[str, str, str, int, bool]]
+
+
 @dataclass
 class Warehouse:
     """Versioned Parquet tables under one shared root folder."""
@@ -56,6 +66,13 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return path, int(obs.get["rows"])
 
+    def write_checked(self, table: str, df: DataFrame, version: str) -> "CheckedVersion":
+        """Write `df` as a new version of `table` and check it by what was counted meanwhile."""
+        seen, path = Observation(f"checks_{table}_{version}"), self.version_path(table, version)
+        checks.count_failing_rows(table, df, seen).write.mode("overwrite").parquet(path)
+        stored = self.read_path(path)
+        return CheckedVersion(stored, seen.get["rows"], checks.checks_from_counts(table, seen.get, stored))
+
     def write_versions(self, tables: Mapping[str, DataFrame], version: str
                        ) -> dict[str, tuple[str, int]]:
         """Write independent tables as concurrent Spark jobs; return paths and counts.
@@ -143,7 +160,7 @@ def build_models(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
 
 def checked_publish(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse,
                     as_of: datetime | None = None, origin: str = SITE_ORIGIN) -> DataFrame:
-    """Write candidates, check them, and publish only what passes.
+    """Write candidates, checking them meanwhile, and publish only what passes.
 
     * Nothing is published when bronze is stale.
     * posts_clean is published when it and freshness pass.
@@ -156,20 +173,18 @@ def checked_publish(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse
     fresh = checks.freshness_summary(bronze, as_of).first()["passed"]
 
     obs = staging.observations(bronze, origin)
-    clean_path, clean_rows = warehouse.write_version("posts_clean", silver.posts_clean(obs), version)
-    posts = warehouse.read_path(clean_path)
-    models: dict[str, DataFrame] = {"posts_clean": posts}
-    sizes = {"posts_clean": clean_rows}
-    for name, (path, n) in warehouse.write_versions(build_gold(posts), version).items():
-        sizes[name] = n
-        models[name] = warehouse.read_path(path)
-
-    summary = checks.declared_checks(models).unionByName(checks.relationship_summary(models))
-    failed = {r["table_name"]: r["n"] for r in
-              summary.groupBy("table_name").agg(F.count_if(~F.col("passed")).alias("n")).collect()}
-
-    silver_ok = fresh and failed.get("posts_clean", 0) == 0
-    gold_ok = silver_ok and all(failed.get(t, 0) == 0 for t in GOLD_TABLES)
+    written = {"posts_clean": warehouse.write_checked("posts_clean", silver.posts_clean(obs), version)}
+    models = build_gold(written["posts_clean"].stored)
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        jobs = {name: pool.submit(warehouse.write_checked, name, df, version) for name, df in models.items()}
+        written |= {name: job.result() for name, job in jobs.items()}
+
+    outcomes = [row for table in written.values() for row in table.summary]
+    outcomes += checks.relationship_summary({name: table.stored for name, table in written.items()}).collect()
+    failed = Counter(table for table, _, _, _, passed in outcomes if not passed)
+
+    silver_ok = fresh and not failed["posts_clean"]
+    gold_ok = silver_ok and not any(failed[t] for t in GOLD_TABLES)
     to_publish = {}
     if silver_ok:
         to_publish["posts_clean"] = version
@@ -178,6 +193,6 @@ def checked_publish(spark: SparkSession, bronze: DataFrame, warehouse: Warehouse
     if to_publish:
         warehouse.publish(to_publish)
 
-    rows = [(t, sizes[t], int(failed.get(t, 0)), t in to_publish) for t in MODEL_TABLES]
+    rows = [(t, written[t].rows, failed[t], t in to_publish) for t in MODEL_TABLES]
     return spark.createDataFrame(
         rows, "table_name string, rows bigint, checks_failed bigint, published boolean")
