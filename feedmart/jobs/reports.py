@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmart.config import as_instant, scratch_path
 from feedmart.jobs.common import current_posts, observations
-from feedmart.plans import checks, history, reports, silver
+from feedmart.plans import capture, checks, history, reports, silver, terms
 from feedmart.sources import bronze as bronze_table
 from feedmart.sources.tables import read_bronze, read_watchlist
 
@@ -107,6 +107,16 @@ def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.author_retention(current_posts(spark, data_dir))
 
 
+def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time spans in which posts may have been missed between fetch runs."""
+    return capture.capture_gaps(read_bronze(spark, data_dir))
+
+
+def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms in post titles that rose most each week."""
+    return terms.trending_terms(current_posts(spark, data_dir))
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payload_field_profile(read_bronze(spark, data_dir))
 

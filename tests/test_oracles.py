@@ -6,7 +6,7 @@ import pytest
 
 import compare
 from feedmart.jobs import incremental, ingest, loading, models, reports
-from feedmart.plans import checks, gold, silver, staging
+from feedmart.plans import capture, checks, gold, silver, staging, terms
 from feedmart.plans import ingest as ingest_plans
 from feedmart.plans import reports as report_plans
 from feedmart.sources import landing
@@ -45,6 +45,8 @@ PAIRS = {
     "bronze_dedup": (models.bronze_dedup, silver.BRONZE_DEDUP_SQL),
     "author_first_seen": (reports.author_first_seen, report_plans.AUTHOR_FIRST_SEEN_SQL),
     "author_retention": (reports.author_retention, report_plans.AUTHOR_RETENTION_SQL),
+    "capture_gaps": (reports.capture_gaps, capture.CAPTURE_GAPS_SQL),
+    "trending_terms": (reports.trending_terms, terms.TRENDING_TERMS_SQL),
     "check_not_null": (models.check_not_null, checks.CHECK_NOT_NULL_SQL),
     "check_unique": (models.check_unique, checks.CHECK_UNIQUE_SQL),
     "check_unique_combination": (models.check_unique_combination,
