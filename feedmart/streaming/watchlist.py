@@ -13,14 +13,15 @@ A run that was stopped goes on with the requests that have no outcome yet.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedmart.config import DEFAULT_LISTING_LIMIT, DEFAULT_SOURCE, SITE_ORIGIN, holds_data
+from feedmart.config import DEFAULT_LISTING_LIMIT, DEFAULT_SOURCE, SITE_ORIGIN, holds_data, scratch_path
 from feedmart.plans import ingest
 from feedmart.plans.parts import PartedTables
 from feedmart.schemas import ENVELOPE_COLUMNS
@@ -30,8 +31,10 @@ from feedmart.streaming.runner import run_available
 
 ENVELOPE_TYPES = ", ".join(f"{c} {'timestamp' if c == 'ingested_at' else 'string'}" for c in ENVELOPE_COLUMNS)
 OUTCOMES = f"{listing_api.RESULT_SCHEMA}, listing_limit int"
-# Requests of a live run that are in flight at once, and recorded ones that are answered at once.
-LIVE_WAVE, RECORDED_WAVE = 4, 64
+# Requests of a live run that are in flight at once, and recorded ones that are answered in one job.
+LIVE_WAVE, RECORDED_WAVE = 4, 8192
+# Requests are stored in groups of about this size, which are collected one after the other.
+GROUP_SIZE = 4096
 
 
 def active_communities(watchlist: DataFrame) -> DataFrame:
@@ -59,23 +62,37 @@ def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch(spark: SparkSession, requests: DataFrame, folder: str, make_transport: Callable[[dict], listing_api.Transport],
           wave: int, sleep: Callable[[float], None]) -> None:
-    """Make the requests that have no outcome yet, `wave` at a time, each in a task of its own.
+    """Make the requests that have no outcome yet, `wave` at a time, in the order of their runs.
+
+    What is left to do is worked out once and stored in groups, so the work
+    grows with the number of requests and not with its square.
+    """
+    order, path = ["batch_id", "request_id"], scratch_path(spark, "requests")
+    left = requests.join(read_outcomes(spark, folder).select("request_id"), "request_id", "left_anti").select(*requests.columns)
+    groups = math.ceil(left.count() / GROUP_SIZE)
+    if not groups:
+        return
+    left.repartitionByRange(groups, *order).withColumn("part", F.spark_partition_id()).write.partitionBy("part").parquet(path)
+    due = spark.read.parquet(path)
+    for group in range(groups):
+        rows = due.where(F.col("part") == group).select(*requests.columns).orderBy(*order).collect()
+        for start in range(0, len(rows), wave):
+            _fetch_wave(spark, rows[start:start + wave], _types(requests), folder, make_transport, sleep)
+
+
+def _fetch_wave(spark: SparkSession, rows: list[Row], types: str, folder: str, make_transport: Callable[[dict], listing_api.Transport],
+                sleep: Callable[[float], None]) -> None:
+    """Make the requests in `rows` at once, each in a task of its own.
 
     This way of committing makes the file of a task final when the task ends,
     not when all have ended, so a stop repeats no finished request.
     """
-    rows = None
-    while rows is None or len(rows) == wave:
-        rows = (requests.join(read_outcomes(spark, folder).select("request_id"), "request_id", "left_anti")
-                .select(*requests.columns).orderBy("batch_id", "request_id").limit(wave).collect())
-        if not rows:
-            return
-        listed = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], f"task bigint, {_types(requests)}")
-        alone = spark.range(0, len(rows), 1, len(rows)).join(F.broadcast(listed), F.col("id") == F.col("task")).drop("id", "task")
-        (listing_api.resolve(alone, make_transport, listing_api.listing_params(DEFAULT_LISTING_LIMIT), sleep)
-            .join(F.broadcast(listed.select(F.col("request_id").alias("_request"), "listing_limit")), F.col("request_id") == F.col("_request"))
-            .drop("_request").write.mode("append")
-            .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(f"{folder}/outcomes"))
+    listed = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], f"task bigint, {types}")
+    alone = spark.range(0, len(rows), 1, len(rows)).join(F.broadcast(listed), F.col("id") == F.col("task")).drop("id", "task")
+    (listing_api.resolve(alone, make_transport, listing_api.listing_params(DEFAULT_LISTING_LIMIT), sleep)
+        .join(F.broadcast(listed.select(F.col("request_id").alias("_request"), "listing_limit")), F.col("request_id") == F.col("_request"))
+        .drop("_request").write.mode("append")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(f"{folder}/outcomes"))
 
 
 def _types(df: DataFrame) -> str:

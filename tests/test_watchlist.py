@@ -75,6 +75,22 @@ def test_stopped_runs_repeat_no_request(spark, tables, tmp_path, monkeypatch):
     assert len(list(calls.glob("*-*"))) == made + 1 and len(bronze(spark, folder)) == 4
 
 
+@pytest.mark.parametrize("group_size, jobs", [(4096, 1), (30, 3)])
+def test_recorded_requests_are_answered_in_few_jobs(spark, tables, tmp_path, monkeypatch, group_size, jobs):
+    replies = spark.createDataFrame([reply(i, i // 10, "news", 1, 200) for i in range(70)], tables[0].schema)
+    calls = []
+
+    def counted(*args, real=listing_api.resolve):
+        calls.append(args)
+        return real(*args)
+
+    monkeypatch.setattr(listing_api, "resolve", counted)
+    monkeypatch.setattr(watchlist, "GROUP_SIZE", group_size)
+    made = watchlist.ingest_watchlist(spark, tables[1], f"{tmp_path}/state", replies).collect()
+    assert sorted(r.request_id for r in made) == list(range(70)) and all(r.appended for r in made)
+    assert len(calls) == jobs and watchlist.read_bronze(spark, f"{tmp_path}/state").count() == 70
+
+
 def test_live_runs_are_made_once_a_period(spark, tables, tmp_path, monkeypatch):
     class Api:
         """Stands for the listing API."""
