@@ -1,48 +1,98 @@
 """Remove lines that are like an earlier line anywhere in the corpus.
 
-A line is the set of its words. Two sets with a high Jaccard similarity share
-a word among the first few of each when both are sorted by one order, rare
-words first. Lines meet on such words; sizes and the places of the common
-word rule out most pairs, and the rest are verified on the whole sets.
+A line is the set of its words. Two alike sets differ in at most k words, a
+number that follows from their sizes. So when all possible words are dealt
+into k + 1 parts, the two sets are equal in one part at least. Lines meet on
+such parts, each of about nine words of a line, which few other lines have.
+What meets is verified on the whole sets, so the result is exact.
 
-A line needs one earlier match to be removed. Lines that meet on a word are
+A line needs one earlier match to be removed. Lines that meet on a part are
 first compared with the earliest of them, which settles large groups of
 variants; only lines without a match so far are compared with all others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.common import ROW_ID, numbered, stored
 
-WORD_BREAKS = r"[\x20\x09-\x0D]+"
-# Words are counted by this many counters; words that share one share their place in the order.
-COUNTERS = 2**18
-HASH_BITS = 56
+# White space other than the line break and the blank.
+OTHER_SPACE = "\t\v\f\r"
+# Hashes of words start here and end at twice this number, so all have equally many digits.
+LEAST_HASH = 2**62
+DIGITS = len(str(LEAST_HASH))
+# Up to so many numbers are sent to every executor.
+FEW = 2**20
 
 
 def line_words(line: Column) -> Column:
-    """The distinct words of a line as hashes of 56 bits; none for a blank line."""
-    words = F.filter(F.split(line, WORD_BREAKS), lambda w: w != "")
-    return F.array_distinct(F.transform(words, lambda w: F.shiftrightunsigned(F.xxhash64(w), 64 - HASH_BITS)))
+    """The distinct words of a line as sorted hashes; none for a blank line."""
+    # Spark cuts at a single character much faster than at a pattern.
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), OTHER_SPACE, line)
+    words = F.array_remove(F.split(spaced, " "), "")
+    return F.sort_array(F.array_distinct(F.transform(words, lambda w: F.shiftrightunsigned(F.xxhash64(w), 2).bitwiseOR(LEAST_HASH))))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def divisions(n: Column, percent: int) -> Column:
+    """The numbers of parts by which a set of `n` words meets the sets it may be like.
+
+    Alike sets of n and m words differ in at most k = (n + m) * (100 - percent) / (100 + percent) words.
+    Each lists k + 1 for all sizes that the other can have. Larger k are rounded up, so that the lists stay short.
+    Equal sets are not meant to meet here, so there is no division for k = 0, and `n` must be large enough for another k.
+    """
+    least, most = (F.floor(n * (100 - percent) / whole).cast("int") for whole in (100, percent))
+    step = lambda k: F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(k)) - 2))
+    rounded = lambda k: (F.ceil(k / step(k)) * step(k)).cast("int") + 1
+    return F.array_distinct(F.transform(F.sequence(F.greatest(F.lit(1), least), most), rounded))
+
+
+def n_below(words: Column, limit: Column, steps: Column) -> Column:
+    """How many of the sorted `words` are below `limit`; `steps` are the powers of two up to their number, largest first."""
+    return F.aggregate(steps, F.lit(0), lambda low, step: F.when(F.get(words, low + step - 1) < limit, low + step).otherwise(low))
+
+
+def parts(words: Column, percent: int) -> Column:
+    """Hashes of the parts of a set of sorted words, for each of its `divisions`.
+
+    Two alike sets that aren't equal have one of them in common. An empty part tells
+    nothing. As it may be the only one in which two sets are equal, sets with an empty part
+    also meet on their first words: alike sets share one of these.
+    """
+    n = F.size(words)
+    # Bytes can be cut out without a look at all others.
+    digits = F.array_join(words.cast("array<string>"), "").cast("binary")
+    first = F.slice(words, F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
 
+    def of_division(count: Column, steps: Column, digits: Column) -> Column:
+        width = F.floor(F.lit(LEAST_HASH) / count)
+        ends = F.transform(F.sequence(F.lit(0), count), lambda i: F.when(i == 0, 0).when(i == count, n).otherwise(n_below(words, i * width + LEAST_HASH, steps)))
+        part = lambda ends, i: F.substring(digits, F.get(ends, i - 1) * DIGITS + 1, (F.get(ends, i) - F.get(ends, i - 1)) * DIGITS)
+        hashes = lambda ends: F.transform(F.sequence(F.lit(1), count), lambda i: F.when(
+            F.get(ends, i) > F.get(ends, i - 1), F.xxhash64(count, i, part(ends, i))))
+        met = lambda found: F.when(F.array_size(F.array_compact(found)) == count, found).otherwise(
+            F.concat(F.array_compact(found), F.transform(first, lambda w: F.xxhash64(count, w))))
+        return with_value(with_value(ends, hashes), met)
 
-def rarity(lines: DataFrame) -> bytes:
-    """For each counter, how common its words are: a number below 64 for every counter."""
-    words = lines.select(F.explode(F.split("line", WORD_BREAKS)).alias("word"))
-    counter = F.shiftrightunsigned(F.xxhash64("word"), 64 - HASH_BITS) % COUNTERS
-    levels = bytearray(COUNTERS)
-    for r in words.groupBy(counter.cast("int").alias("counter")).agg(F.floor(2 * F.log2(F.count("*"))).cast("int").alias("level")).collect():
-        levels[r.counter] = min(r.level, 127)
-    return bytes(levels)
+    powers = F.transform(F.sequence(F.floor(F.log2(n)).cast("int"), F.lit(0), F.lit(-1)), lambda b: F.call_function("shiftleft", F.lit(1), b))
+    found = with_value(powers, lambda steps: with_value(digits, lambda digits: F.flatten(
+        F.transform(divisions(n, percent), lambda count: of_division(count, steps, digits)))))
+    return F.when(n * (100 - percent) >= percent, found)
 
 
-def by_rarity(words: Column, levels: bytes) -> Column:
-    """The words with their rarity in front of the hash, sorted."""
-    level = lambda w: F.ascii(F.substring(F.lit(levels), (w % COUNTERS).cast("int") + 1, F.lit(1)).cast("string"))
-    return F.sort_array(F.transform(words, lambda w: F.shiftleft(level(w).cast("long"), HASH_BITS).bitwiseOR(w)))
+def looked_up(numbers: DataFrame) -> DataFrame:
+    """`numbers` to join large tables with: if they are few, the large table is not shuffled for it."""
+    numbers = stored(numbers)
+    return F.broadcast(numbers) if numbers.count() <= FEW else numbers
 
 
 def numbered_lines(documents: DataFrame) -> DataFrame:
@@ -65,35 +115,30 @@ def repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
     and texts compared by shingles from about 45.
     """
     lines = numbered_lines(documents)
-    levels = rarity(lines)
-    sets = (lines.withColumn("words", by_rarity(line_words(F.col("line")), levels)).withColumn("n", F.size("words")).where("n > 0")
-            .select(ROW_ID, "line_no", "line_id", "n", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2"),
-                    F.expr(f"slice(words, 1, n - (n * {percent} + 99) div 100 + 1)").alias("first_words")))
-    sets = stored(sets)
-    distinct = sets.groupBy("key", "key_2").agg(F.min("line_id").alias("node"))
-    equal = stored(sets.select("key", "key_2", ROW_ID, "line_no", "line_id").join(distinct, ["key", "key_2"])
-                   .select(ROW_ID, "line_no", "line_id", "node"))
-
-    nodes = equal.where("line_id = node").select("node")
-    words = (sets.join(nodes, F.col("line_id") == F.col("node"), "left_semi")
-             .select(F.col("line_id").alias("node"), "n", F.posexplode("first_words").alias("place", "word")))
-    heads = words.groupBy("word").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last").select("word", "head")
-    shared = stored(words.join(heads, "word"))
-
-    candidates = shared.select("node").distinct()
-    whole = stored(lines.join(candidates, F.col("line_id") == F.col("node"), "left_semi")
+    sets = stored(lines.withColumn("words", line_words(F.col("line"))).select(
+        ROW_ID, "line_no", "line_id", F.size("words").alias("n"), F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key_2"),
+        parts(F.col("words"), percent).alias("parts"))).where("n > 0")
+
+    met = sets.select("line_id", "n", "key", F.explode("parts").alias("part"))
+    common = met.groupBy("part").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most").select("part")
+    # Of equal lines, the first one stands for all.
+    shared = stored(met.join(looked_up(common), "part").groupBy("part", "key", "n").agg(F.min("line_id").alias("node")).drop("key"))
+    heads = shared.groupBy("part").agg(F.min(F.struct("node", "n")).alias("head"))
+    shared = shared.join(heads, "part").select("part", "node", "n", F.col("head.node").alias("head"), F.col("head.n").alias("n_head"))
+    fit = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+    whole = stored(lines.join(looked_up(shared.select("node").distinct()), F.col("line_id") == F.col("node"), "left_semi")
                    .select(F.col("line_id").alias("node"), line_words(F.col("line")).alias("words")))
-    first = stored(alike(shared.where("head < node").select("node", F.col("head").alias("earlier")).distinct(), whole, percent))
+    first = stored(alike(shared.where(F.expr("head < node") & fit("n", "n_head")).select("node", F.col("head").alias("earlier")).distinct(), whole, percent))
 
     left = shared.join(first, "node", "left_anti")
-    others = shared.select("word", F.col("node").alias("earlier"), F.col("n").alias("n_earlier"), F.col("place").alias("place_earlier"))
-    # The common words that can follow, this one included, must be enough.
-    needed = (F.col("n") + F.col("n_earlier")) * percent / (100 + percent)
-    enough = F.least(F.col("n") - F.col("place"), F.col("n_earlier") - F.col("place_earlier")) >= needed
-    pairs = left.join(others, "word").where(enough & F.expr("earlier < node and earlier <> head")).select("node", "earlier").distinct()
+    others = shared.select("part", F.col("node").alias("earlier"), F.col("n").alias("n_earlier"))
+    pairs = left.join(others, "part").where(fit("n", "n_earlier") & F.expr("earlier < node and earlier <> head")).select("node", "earlier").distinct()
     similar = first.union(alike(pairs, whole, percent))
 
-    return (equal.join(similar, "node", "left").withColumn("like", F.when(F.expr("line_id > node"), F.col("node")).otherwise(F.col("earlier")))
+    distinct = sets.groupBy("key", "key_2").agg(F.min("line_id").alias("node"), F.count("*").alias("n_lines"))
+    equal = distinct.join(similar, "node", "left").where("n_lines > 1 or earlier is not null")
+    return (sets.join(equal, ["key", "key_2"]).withColumn("like", F.when(F.expr("line_id > node"), F.col("node")).otherwise(F.col("earlier")))
             .where("like is not null").select(ROW_ID, "line_no", "like"))
 
 
