@@ -18,6 +18,8 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ PART = "part"
 NO_VALUE = "none"
 
 Part = tuple[str, str]
+STATE = pa.schema([("table_name", pa.string()), ("part", pa.string()), ("folder", pa.string())])
 
 
 @dataclass
@@ -66,14 +69,27 @@ class PartedTables:
         self.written |= set(new.values())
         return new
 
-    def switch(self, changes: Mapping[Part, str | None]) -> None:
-        """Make the given folders current, all at once; None takes a part away."""
-        number = self._state()
-        parts = self.current() | dict(changes)
-        rows = [(t, p, folder) for (t, p), folder in parts.items() if folder is not None]
-        state = self.spark.createDataFrame(rows, "table_name string, part string, folder string")
-        # What a stopped write left under this number holds no data.
-        state.coalesce(1).write.mode("overwrite").parquet(self._state_path(number + 1))
+    def switch(self, *changes: Mapping[Part, str | None]) -> None:
+        """Make the given folders current, all at once; None takes a part away.
+
+        Further changes follow one after another, each as a state of its own.
+        """
+        number, parts = self._state(), self.current()
+        for number, change in enumerate(changes, number + 1):
+            parts = {part: folder for part, folder in (parts | dict(change)).items() if folder is not None}
+            self._write_state(number, parts)
+
+    def _write_state(self, number: int, parts: Mapping[Part, str]) -> None:
+        """Write a state, a few rows, without a Spark job; readers ignore the file until it has its final name."""
+        rows = pa.table({"table_name": [t for t, _ in parts], "part": [p for _, p in parts], "folder": list(parts.values())}, schema=STATE)
+        content = pa.BufferOutputStream()
+        pq.write_table(rows, content)
+        system, unfinished = file_system(self.spark, f"{self._state_path(number)}/_unfinished")
+        file = system.create(unfinished, True)
+        file.write(content.getvalue().to_pybytes())
+        file.close()
+        if not system.rename(unfinished, file_system(self.spark, f"{self._state_path(number)}/state.parquet")[1]):
+            raise OSError(f"cannot write {self._state_path(number)}")
 
     def read(self, table: str, schema: str, parts: Mapping[Part, str] | None = None, names: Iterable[str] | None = None) -> DataFrame:
         """The rows of `table`, of all its parts or of those in `names`, by default as they are now."""

@@ -63,3 +63,22 @@ def test_stop_at_any_write(spark, tmp_path, monkeypatch, step):
     expect_full_build(spark, bronze if step == 6 else first_day, tables)
     incremental.run_daily_batches(spark, bronze, tables, with_fact=True)
     expect_full_build(spark, bronze, tables)
+
+
+def test_days_due_together_share_their_writes(spark, tmp_path, monkeypatch):
+    """Each day still leaves the tables as a full build up to that day would, whatever its posts change."""
+    first = fixtures.envelope("r5", "2024-01-05T06:00:00+00:00", "news", [post(1704067200, id="late", score=5)])
+    days = [
+        fixtures.envelope("r1", "2024-01-01T06:00:00+00:00", "news", [post(1704067200), post(1704067200, id="q"), post(None, id=None)]),
+        fixtures.envelope("r2", "2024-01-02T06:00:00+00:00", "science", [post(1704067200, score=7), post(1704153600, id="late")]),
+        fixtures.envelope("r3", "2024-01-03T06:00:00+00:00", "news", [post(1704153600), post(1704153600, id=None)]),
+        fixtures.envelope("r4", "2024-01-04T06:00:00+00:00", "art", [post(1704067200, id="new"), post(None, id="q")])]
+    tables, writes, write = tables_below(tmp_path), [], parts.PartedTables.write
+    incremental.run_daily_batches(spark, fixtures.bronze(spark, [first]), tables, with_fact=True)
+    monkeypatch.setattr(parts.PartedTables, "write", lambda self, table, *args: writes.append(table) or write(self, table, *args))
+    incremental.run_daily_batches(spark, fixtures.bronze(spark, [first, *days]), tables, with_fact=True)
+    assert writes == ["posts", "fact"]
+    for n in range(len(days) + 1):
+        state = spark.read.parquet(str(tmp_path / "states" / f"{n + 1:012d}")).collect()
+        monkeypatch.setattr(parts.PartedTables, "current", lambda self: {(r.table_name, r.part): r.folder for r in state})
+        expect_full_build(spark, fixtures.bronze(spark, [first, *days[:n]]), tables)
