@@ -180,15 +180,17 @@ def ingest_days(bronze: DataFrame) -> list:
 def run_daily_batches(spark: SparkSession, bronze: DataFrame, tables: IncrementalTables, with_fact: bool) -> None:
     """Merge bronze one UTC ingest day at a time, oldest first, resuming after stops.
 
-    Days that are due together share their Spark jobs, up to `DAYS_AT_ONCE`; a
-    stop repeats no more than these. Their envelopes are selected with a range on
+    Days that are due together share their Spark jobs: first one day, then more and
+    more up to `DAYS_AT_ONCE`, so that a run that soon stops has finished some. A
+    stop repeats no more than the days that share jobs. Their envelopes are selected with a range on
     `ingested_at`, which the Parquet scan can use to skip row groups of other days.
     """
     obs = staging.observations(bronze)
     done = {part for table, part in tables.parted(spark).current() if table == "done"}
     due = [day for day in ingest_days(bronze) if day.isoformat() not in done]
-    for i in range(0, len(due), DAYS_AT_ONCE):
-        days = due[i : i + DAYS_AT_ONCE]
+    size = 1
+    while due:
+        days, due, size = due[:size], due[size:], min(DAYS_AT_ONCE, size * 8)
         start, end = (datetime.combine(d, time.min, tzinfo=timezone.utc) for d in (days[0], days[-1] + timedelta(days=1)))
         number = F.array_position(F.array(*map(F.lit, days)), F.to_date("ingested_at"))
         batches = obs.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end))).withColumn("batch", number)

@@ -77,7 +77,7 @@ def test_days_due_together_share_their_writes(spark, tmp_path, monkeypatch):
     incremental.run_daily_batches(spark, fixtures.bronze(spark, [first]), tables, with_fact=True)
     monkeypatch.setattr(parts.PartedTables, "write", lambda self, table, *args: writes.append(table) or write(self, table, *args))
     incremental.run_daily_batches(spark, fixtures.bronze(spark, [first, *days]), tables, with_fact=True)
-    assert writes == ["posts", "fact"]
+    assert writes == ["posts", "fact"] * 2      # for the first day, and for the other three
     for n in range(len(days) + 1):
         state = spark.read.parquet(str(tmp_path / "states" / f"{n + 1:012d}")).collect()
         monkeypatch.setattr(parts.PartedTables, "current", lambda self: {(r.table_name, r.part): r.folder for r in state})
