@@ -7,8 +7,10 @@ such parts, each of about nine words of a line, which few other lines have.
 What meets is verified on the whole sets, so the result is exact.
 
 A line needs one earlier match to be removed. Lines that meet on a part are
-first compared with the earliest of them, which settles large groups of
-variants; only lines without a match so far are compared with all others.
+first compared with the earliest of them, then with a few more, which settles
+large groups of variants; only lines without a match so far are compared with
+all others. Short sketches are compared while lines meet, so that few of the
+pairs in a large group of loosely alike lines are ever formed.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ LEAST_HASH = 2**62
 DIGITS = len(str(LEAST_HASH))
 # Up to so many numbers are sent to every executor.
 FEW = 2**20
+# Lines that meet on a part are compared with so many of them before all are.
+HEADS = 8
+# Columns of a short sketch, see `odd_buckets`.
+BITS = [f"bits_{i}" for i in range(4)]
 
 
 def line_words(line: Column) -> Column:
@@ -89,6 +95,13 @@ def parts(words: Column, percent: int) -> Column:
     return F.when(n * (100 - percent) >= percent, found)
 
 
+def odd_buckets(words: Column) -> list[Column]:
+    """A short sketch of a set: whether each of 256 buckets holds an odd number of its words, one number for 64 of them."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))
+    return [F.aggregate(F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(len(BITS) - 1) == i), F.lit(0).cast("long"),
+                        lambda odd, w: odd.bitwiseXOR(bit(w))).alias(column) for i, column in enumerate(BITS)]
+
+
 def looked_up(numbers: DataFrame) -> DataFrame:
     """`numbers` to join large tables with: if they are few, the large table is not shuffled for it."""
     numbers = stored(numbers)
@@ -131,10 +144,19 @@ def repeated_lines(documents: DataFrame, percent: int = 90) -> DataFrame:
                    .select(F.col("line_id").alias("node"), line_words(F.col("line")).alias("words")))
     first = stored(alike(shared.where(F.expr("head < node") & fit("n", "n_head")).select("node", F.col("head").alias("earlier")).distinct(), whole, percent))
 
-    left = shared.join(first, "node", "left_anti")
-    others = shared.select("part", F.col("node").alias("earlier"), F.col("n").alias("n_earlier"))
-    pairs = left.join(others, "part").where(fit("n", "n_earlier") & F.expr("earlier < node and earlier <> head")).select("node", "earlier").distinct()
-    similar = first.union(alike(pairs, whole, percent))
+    sketched = stored(shared.join(whole.select("node", *odd_buckets(F.col("words"))), "node"))
+    earliest = (sketched.groupBy("part", F.pmod(F.xxhash64("node"), F.lit(HEADS)).alias("slot"))
+                .agg(F.min(F.struct("node", "n", *BITS)).alias("line")).select("part", "line.*"))
+    # Each bit that differs stands for a word that only one of the lines has.
+    difference = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}_earlier"))) for b in BITS), F.lit(0))
+    near = difference * (100 + percent) <= (F.col("n") + F.col("n_earlier")) * (100 - percent)
+    similar = first
+    for lines_before in (earliest, sketched):
+        left = sketched.join(similar, "node", "left_anti")
+        others = lines_before.select("part", F.col("node").alias("earlier"), *[F.col(c).alias(f"{c}_earlier") for c in ("n", *BITS)])
+        pairs = (left.join(others, "part").where(fit("n", "n_earlier") & F.expr("earlier < node and earlier <> head") & near)
+                 .select("node", "earlier").distinct())
+        similar = stored(similar.union(alike(pairs, whole, percent)))
 
     distinct = sets.groupBy("key", "key_2").agg(F.min("line_id").alias("node"), F.count("*").alias("n_lines"))
     equal = distinct.join(similar, "node", "left").where("n_lines > 1 or earlier is not null")

@@ -33,3 +33,16 @@ def test_lines_meet_on_parts_and_not_on_single_words(spark):
     parts = [set(r.parts) for r in words.select(line_dedup.parts(F.col("words"), 90).alias("parts")).collect()]
     met = {(i, j) for i in range(51) for j in range(i) if parts[i] & parts[j]}
     assert met == {(50, 0)}
+
+
+def test_loosely_alike_lines_form_few_pairs(spark, monkeypatch):
+    rng, base = random.Random(5), [f"w{i}" for i in range(40)]
+    lines = [[f"x{i}_{j}" if rng.random() < 0.15 else w for j, w in enumerate(base)] for i in range(120)]
+    lines += [[*lines[i][:-1], "changed"] for i in (3, 70)]
+    documents = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string").coalesce(1)
+    compared, alike = [], line_dedup.alike
+    monkeypatch.setattr(line_dedup, "alike", lambda pairs, *others: compared.append(pairs.count()) or alike(pairs, *others))
+    found = {r.row_id for r in line_dedup.repeated_lines(documents).collect()}
+    sets = [set(line) for line in lines]
+    assert found == {i for i, a in enumerate(sets) if any(100 * len(a & b) >= 90 * len(a | b) for b in sets[:i])} >= {120, 121}
+    assert sum(compared) < 2 * len(lines)
