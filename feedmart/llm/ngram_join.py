@@ -47,7 +47,7 @@ HEADS = 8
 # Texts are hashed in pieces of this many bytes, or up to the next white space.
 PIECE = 2**20
 # Columns of a short sketch of 64 buckets each.
-BITS = [f"bits_{i}" for i in range(4)]
+BITS = [f"bits_{i}" for i in range(16)]
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 IS_SPACE = np.array([bool(WHITE_SPACE.match(bytes([b]))) for b in range(256)])
 # `lower` changes A to Z only.
@@ -272,6 +272,19 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness:
             .select("a", "b"))
 
 
+def meeting_tokens(tokens: DataFrame) -> DataFrame:
+    """The rows of tokens at which sets meet, with the most typical set of each as `head`.
+
+    The tokens of a common passage are mostly held by the same sets, which need to
+    meet only once. So of tokens with equal members, the least one stands for all.
+    """
+    members = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"members_{seed}") for seed in range(2)]
+    heads = tokens.groupBy("token").agg(F.max(F.struct("typical", "node", "n")).alias("head"), F.count("*").alias("n_sets"), *members)
+    least = (heads.where("n_sets > 1").groupBy("n_sets", "members_0", "members_1")
+             .agg(F.min("token").alias("token"), F.first("head").alias("head")))
+    return tokens.join(least.select("token", F.col("head.node").alias("head"), F.col("head.n").alias("n_head")), "token")
+
+
 def grouped(tokens: DataFrame, joined: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sets outside the largest group of each token, and all sets, with their groups so far.
 
@@ -324,10 +337,7 @@ def linked_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> Data
     equal = stored(listed.where("n_shingles > 0").groupBy("fingerprint").agg(F.min(ROW_ID).alias("node")))
     sets = stored(beginnings(documents, equal.select("node"), rarity(read.where("part is not null")), likeness))
 
-    tokens = sets.select("node", "n", "typical", F.explode("begin_0").alias("token"))
-    heads = (tokens.groupBy("token").agg(F.max(F.struct("typical", "node", "n")).alias("head"), F.count("*").alias("n_sets"))
-             .where("n_sets > 1").select("token", F.col("head.node").alias("head"), F.col("head.n").alias("n_head")))
-    shared = stored(tokens.join(heads, "token"))
+    shared = stored(meeting_tokens(sets.select("node", "n", "typical", F.explode("begin_0").alias("token"))))
     with_head = shared.where(F.expr("node <> head") & sizes_fit("n", "n_head", likeness))
     links = stored(verified(with_head.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, documents, likeness))
     for pairs in (with_typical, still_apart):
